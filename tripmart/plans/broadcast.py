@@ -3,8 +3,7 @@
 A dimension is shipped to every task only after counting that it holds at
 most `max_rows` rows; a larger one is joined by a shuffle instead, so a
 dimension that unexpectedly grows with the data cannot exhaust executor
-memory. The count reads at most `max_rows + 1` rows of an already small
-table.
+memory.
 """
 
 from __future__ import annotations
@@ -23,7 +22,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Mark df for broadcast if its row count is proven small, else leave it to a shuffle join."""
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+    """Checkpoint df and mark it for broadcast if its row count is at most max_rows.
+
+    The checkpoint is written to the shared checkpoint folder, which cuts the
+    dimension's lineage: later plans read a few stored rows instead of
+    re-planning and recomputing its aggregates. A larger df is returned
+    unmarked, leaving the join to a shuffle.
+    """
+    stored = df.checkpoint(eager=True)
+    if row_count_at_most(stored, max_rows):
+        return F.broadcast(stored)
+    return stored

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import audit
 from tripmart.operators.summaries import base_aggregate
+from tripmart.plans import publish
+from tripmart.plans.publish import WarehouseTarget
 from tripmart.plans.study import Study
 from tripmart.sources.files import new_run_folder, write_csv, write_parquet
 
@@ -167,3 +169,14 @@ def _summary_names() -> list[str]:
 
     return [name for name, _ in SUMMARY_OUTPUT_NAMES]
 
+
+
+def publish_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the study from raw feeds and publish scoped trips, census and the nine summaries.
+
+    Output goes to a fresh run folder; summary tables are also saved in the
+    session catalog, stored inside that folder.
+    """
+    out_root = new_run_folder(spark, "publish")
+    target = WarehouseTarget(location=f"{out_root}/warehouse")
+    return publish.publish_summaries(spark, _study(spark, base_dir), out_root, target)
