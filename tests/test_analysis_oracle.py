@@ -43,3 +43,8 @@ def test_job_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     check_against_sql(getattr(J, name)(spark, odd), getattr(S, name.upper() + "_SQL"), odd, rel=1e-7)
+
+
+@pytest.mark.parametrize("name", ["trip_duration_percentiles", "fare_anomaly_flags"])
+def test_order_statistics_match_sql(spark, sf001, name):
+    check_against_sql(getattr(J, name)(spark, sf001), getattr(S, name.upper() + "_SQL"), sf001, rel=1e-9)

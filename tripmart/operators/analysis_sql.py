@@ -228,3 +228,17 @@ c AS (
 SELECT PUBorough, year_month, operator, trip_count,
        trip_count / sum(trip_count) OVER (PARTITION BY PUBorough, year_month) AS share
 FROM c"""
+
+TRIP_DURATION_PERCENTILES_SQL = _SCOPED + """
+SELECT PURegion, provider, count(*) AS trip_count,
+       quantile_cont(epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime), 0.5) AS p50_seconds,
+       quantile_cont(epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime), 0.9) AS p90_seconds
+FROM scoped GROUP BY ALL"""
+
+FARE_ANOMALY_FLAGS_SQL = _with(*_SCOPED_CHAIN[:3]) + """,
+r AS (SELECT *, fare_amount / trip_distance AS ratio FROM taxi_cleaned),
+m AS (SELECT PUBorough, median(ratio) AS m FROM r GROUP BY ALL),
+d AS (SELECT r.PUBorough, median(abs(r.ratio - m.m)) AS d FROM r JOIN m USING (PUBorough) GROUP BY ALL)
+SELECT r.*, CASE WHEN d.d <> 0 THEN abs(r.ratio - m.m) / d.d END AS score
+FROM r JOIN m USING (PUBorough) JOIN d USING (PUBorough)
+WHERE CASE WHEN d.d = 0 THEN abs(r.ratio - m.m) <> 0 ELSE abs(r.ratio - m.m) > 5 * d.d END"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analytics, market
+from tripmart.operators import analytics, approx, market, outliers
 from tripmart.plans.study import Study
 
 
@@ -147,3 +147,44 @@ def market_share_by_borough(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly pickup share per operator in every borough."""
     s = _study(spark, base_dir)
     return market.market_share_by_borough(s.tables.taxi, s.tables.ridehail, s.zone_lookup, s.study)
+
+
+# Order statistics ---------------------------------------------------------------
+
+
+def trip_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of trip duration by pickup region and provider."""
+    return outliers.trip_duration_percentiles(_study(spark, base_dir).scoped)
+
+
+def fare_anomaly_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned taxi trips whose fare per mile is far from their borough's median (median absolute deviation)."""
+    return outliers.fare_anomaly_flags(_study(spark, base_dir).taxi_cleaned)
+
+
+# Approximate aggregates -------------------------------------------------------------
+
+
+def approx_distinct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct dropoff zones per pickup zone in the ride-hail feed."""
+    return approx.approx_distinct_routes(_study(spark, base_dir).tables.ridehail)
+
+
+def heavy_hitter_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ride-hail zone pairs holding at least half a percent of all trips."""
+    return approx.heavy_hitter_routes(_study(spark, base_dir).tables.ridehail)
+
+
+def approx_fare_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate fare quartiles and 95th percentile by pickup region and provider."""
+    return approx.approx_fare_quantiles(_study(spark, base_dir).scoped)
+
+
+def sampled_provider_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider trip counts and mean fares estimated from a ten percent sample of scoped trips."""
+    return approx.sampled_provider_summary(_study(spark, base_dir).scoped, 0.1)
+
+
+def approx_distinct_bases_per_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct dispatching bases per pickup zone and file month."""
+    return approx.approx_distinct_bases_per_zone(_study(spark, base_dir).tables.ridehail)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.sources.files import ensure_checkpoint_dir
+
 # Zone, region and similar dimensions hold hundreds of rows; a million rows
 # of a few narrow columns is still a few tens of megabytes per executor.
 DIMENSION_MAX_ROWS = 1_000_000
@@ -29,6 +31,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Data
     re-planning and recomputing its aggregates. A larger df is returned
     unmarked, leaving the join to a shuffle.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     if row_count_at_most(stored, max_rows):
         return F.broadcast(stored)
