@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analytics, approx, market, outliers
+from tripmart.operators import analytics, approx, graph, market, outliers
 from tripmart.plans.study import Study
 
 
@@ -188,3 +188,21 @@ def sampled_provider_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_bases_per_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct dispatching bases per pickup zone and file month."""
     return approx.approx_distinct_bases_per_zone(_study(spark, base_dir).tables.ridehail)
+
+
+# Graphs of trip flows -----------------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted PageRank of zones over scoped trip flows."""
+    return graph.zone_flow_pagerank(_study(spark, base_dir).scoped)
+
+
+def strong_route_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of the ride-hail strong-route graph, labelled by their smallest zone id."""
+    return graph.strong_route_components(_study(spark, base_dir).tables.ridehail)
+
+
+def zone_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest ride-hail trip legs from zone 137 to every reachable zone id."""
+    return graph.zone_hop_distance(_study(spark, base_dir).tables.ridehail, 137)
