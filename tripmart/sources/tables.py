@@ -8,7 +8,6 @@ pushed predicates.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,22 +29,58 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-@dataclass(frozen=True)
 class TripTables:
-    """The study's inputs as lazy DataFrames."""
+    """The study's inputs as lazy DataFrames; each table's footer is read on first use."""
 
-    taxi: DataFrame
-    ridehail: DataFrame
-    zone_lookup: DataFrame
-    zone_shapes: DataFrame
-    subregion_census: DataFrame
+    def __init__(
+        self,
+        taxi: DataFrame | None = None,
+        ridehail: DataFrame | None = None,
+        zone_lookup: DataFrame | None = None,
+        zone_shapes: DataFrame | None = None,
+        subregion_census: DataFrame | None = None,
+        spark: SparkSession | None = None,
+        base_dir: str | None = None,
+    ) -> None:
+        self._given = {
+            TAXI_TRIPS: taxi,
+            RIDEHAIL_TRIPS: ridehail,
+            ZONE_LOOKUP: zone_lookup,
+            ZONE_SHAPES: zone_shapes,
+            SUBREGION_CENSUS: subregion_census,
+        }
+        self._spark = spark
+        self._base_dir = base_dir
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "TripTables":
-        return cls(
-            taxi=read_table(spark, base_dir, TAXI_TRIPS),
-            ridehail=read_table(spark, base_dir, RIDEHAIL_TRIPS),
-            zone_lookup=read_table(spark, base_dir, ZONE_LOOKUP),
-            zone_shapes=read_table(spark, base_dir, ZONE_SHAPES),
-            subregion_census=read_table(spark, base_dir, SUBREGION_CENSUS),
-        )
+        return cls(spark=spark, base_dir=base_dir)
+
+    def _table(self, name: str) -> DataFrame:
+        df = self._given.get(name)
+        if df is None:
+            if self._spark is None or self._base_dir is None:
+                raise ValueError(f"table {name} was not given")
+            df = read_table(self._spark, self._base_dir, name)
+            self._given[name] = df
+        return df
+
+    @property
+    def taxi(self) -> DataFrame:
+        return self._table(TAXI_TRIPS)
+
+    @property
+    def ridehail(self) -> DataFrame:
+        return self._table(RIDEHAIL_TRIPS)
+
+    @property
+    def zone_lookup(self) -> DataFrame:
+        return self._table(ZONE_LOOKUP)
+
+    @property
+    def zone_shapes(self) -> DataFrame:
+        return self._table(ZONE_SHAPES)
+
+    @property
+    def subregion_census(self) -> DataFrame:
+        return self._table(SUBREGION_CENSUS)
