@@ -5,12 +5,14 @@ the long feed-cleaning plan at a stored table. They are then aggregated a
 single time to the base grain; that small table is cached and every summary
 is rolled up from it, so the fact table is scanned once rather than once
 per summary. Each summary is written as Parquet and, optionally, to a
-warehouse table; rewriting replaces the previous copy.
+warehouse table; rewriting replaces the previous copy. The nine small
+writes are submitted concurrently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from tripmart.plans.study import Study
 from tripmart.sources.files import write_csv, write_parquet, write_warehouse
 
 
+PARALLEL_TABLES = 4
+
+
 @dataclass(frozen=True)
 class WarehouseTarget:
     """Where summary tables are loaded.
@@ -53,17 +58,23 @@ def publish_summaries(
 
     scoped = spark.read.parquet(scoped_path)
     base = base_aggregate(scoped).cache()
-    counts: list[tuple[str, int]] = []
+    study.region_census_for_join  # checked once here, before the concurrent writes share it
+
+    def publish_one(name: str, output: str) -> tuple[str, int]:
+        table = table_name(output, year)
+        path = f"{out_root}/{table}"
+        write_parquet(study.summary(name, base), path)
+        written = spark.read.parquet(path)
+        if warehouse is not None:
+            location = f"{warehouse.location}/{table}" if warehouse.location else None
+            write_warehouse(written, table, warehouse.format, warehouse.options, location)
+        return table, written.count()
+
     try:
-        for name, output in SUMMARY_OUTPUT_NAMES:
-            table = table_name(output, year)
-            path = f"{out_root}/{table}"
-            write_parquet(study.summary(name, base), path)
-            written = spark.read.parquet(path)
-            if warehouse is not None:
-                location = f"{warehouse.location}/{table}" if warehouse.location else None
-                write_warehouse(written, table, warehouse.format, warehouse.options, location)
-            counts.append((table, written.count()))
+        # The nine tables are independent small jobs over the cached base, so they are
+        # submitted together and Spark schedules their tasks side by side.
+        with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+            counts = list(pool.map(lambda pair: publish_one(*pair), SUMMARY_OUTPUT_NAMES))
     finally:
         base.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
