@@ -23,10 +23,10 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-# Checked dimensions of this process, keyed by session and the dimension's plan. The same plan
+# Checked dimensions of this process, keyed by Spark application and the dimension's plan. The same plan
 # over the same input paths gives the same rows while those inputs are unchanged, as with
 # Spark's own cache; call forget_dimensions() after rewriting an input in place.
-_CHECKED: dict[tuple[int, int, int], DataFrame] = {}
+_CHECKED: dict[tuple[str, int, int], DataFrame] = {}
 
 
 def forget_dimensions() -> None:
@@ -43,7 +43,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Data
     unmarked, leaving the join to a shuffle. A dimension with the same plan
     is checked once per session and then reused.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     known = _CHECKED.get(key)
     if known is not None:
         return known
