@@ -54,3 +54,32 @@ def test_window_counts_survive_a_restart(spark, odd):
     _split_into_files(spark, odd, "ridehail_trips", folder, months[5:])
     S.run_available(S.write_snapshot(S.zone_window_counts(S.read_stream(spark, folder, schema, 2)), paths, "w_b"))
     check_against_sql(spark.read.parquet(paths.sink), Q.STREAM_ZONE_WINDOW_COUNTS_SQL, odd)
+
+
+def test_scoped_sink_is_exactly_once_across_a_restart(spark, sf0001):
+    months = [f"2023-{m:02d}" for m in range(1, 13)]
+    taxi_dir = new_run_folder(spark, "taxi_arrivals")
+    ride_dir = new_run_folder(spark, "ride_arrivals")
+    root = new_run_folder(spark, "scoped_sink")
+    paths = S.StreamPaths(f"{root}/sink", f"{root}/checkpoint")
+    taxi_schema = read_table(spark, sf0001, "taxi_trips").schema
+    ride_schema = read_table(spark, sf0001, "ridehail_trips").schema
+
+    def run(name):
+        study = S.streaming_study(
+            spark,
+            S.read_stream(spark, taxi_dir, taxi_schema, 2),
+            S.read_stream(spark, ride_dir, ride_schema, 2),
+            read_table(spark, sf0001, "zone_lookup"),
+            read_table(spark, sf0001, "zone_shapes"),
+            read_table(spark, sf0001, "subregion_census"),
+        )
+        S.run_available(S.write_append(study.scoped, paths, name))
+
+    _split_into_files(spark, sf0001, "taxi_trips", taxi_dir, months[:7])
+    _split_into_files(spark, sf0001, "ridehail_trips", ride_dir, months[:3])
+    run("scoped_a")
+    _split_into_files(spark, sf0001, "taxi_trips", taxi_dir, months[7:])
+    _split_into_files(spark, sf0001, "ridehail_trips", ride_dir, months[3:])
+    run("scoped_b")
+    check_against_sql(spark.read.parquet(paths.sink), Q.STREAM_SCOPED_TRIP_SINK_SQL, sf0001, rel=1e-7)

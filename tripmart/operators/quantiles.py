@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +44,22 @@ def kth_values(
     """
     keys = list(keys)
     ensure_checkpoint_dir(data.sparkSession)
-    vals = data.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    # Every pass reads this narrow projection, so it is kept (spilling to disk when large)
+    # instead of recomputing the input's plan once per pass; a lost block is recomputed.
+    vals = (
+        data.select(*keys, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        return _kth_values(vals, keys, targets, buckets, small, max_rounds)
+    finally:
+        vals.unpersist()
+
+
+def _kth_values(
+    vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int, small: int, max_rounds: int
+) -> DataFrame:
     stats = vals.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("inside"))
     state = targets.select(*keys, F.col("rank").cast("bigint")).join(stats, keys).withColumn("below", F.lit(0).cast("bigint"))
     state = state.checkpoint()
@@ -76,14 +90,15 @@ def kth_values(
     few = state.where(F.col("lo") < F.col("hi"))
     n_few = few.count()
     if n_few == 0:
-        return single
+        return single.checkpoint()
     picked = (
         _join_state(vals, few, keys, n_few)
         .groupBy(*keys, "rank", "below")
         .agg(F.array_sort(F.collect_list("_v")).alias("_sorted"))
         .select(*keys, "rank", F.element_at("_sorted", (F.col("rank") - F.col("below") + 1).cast("int")).alias("value"))
     )
-    return single.unionByName(picked)
+    # Stored before the projection is released, since the result is read after this returns.
+    return single.unionByName(picked).checkpoint()
 
 
 def exact_percentiles(data: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
