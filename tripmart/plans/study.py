@@ -9,6 +9,7 @@ decide whether they are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,17 @@ from tripmart.plans.broadcast import bounded_broadcast
 from tripmart.sources.tables import TripTables
 
 
+# Size-checked dimensions of studies loaded from a folder, keyed by Spark application, folder,
+# dimension and settings, so jobs over the same inputs in one application build each dimension
+# once. Like Spark's own cache, an input rewritten in place needs forget_study_dimensions().
+_FOLDER_DIMENSIONS: dict[tuple[str, str, str, str], DataFrame] = {}
+
+
+def forget_study_dimensions() -> None:
+    """Drop remembered study dimensions (they are rebuilt on next use)."""
+    _FOLDER_DIMENSIONS.clear()
+
+
 class Study:
     """Stages of the taxi-versus-ride-hail study over one set of input tables."""
 
@@ -48,10 +60,22 @@ class Study:
 
     # Dimensions -----------------------------------------------------------------
 
+    def _checked(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A size-checked dimension, remembered per input folder when the study has one."""
+        folder, spark = self.tables.source_dir, self.tables.spark
+        if folder is None or spark is None:
+            return bounded_broadcast(build())
+        key = (spark.sparkContext.applicationId, folder, name, repr((self.study, self.taxi_feed, self.ridehail_feed)))
+        known = _FOLDER_DIMENSIONS.get(key)
+        if known is None:
+            known = bounded_broadcast(build())
+            _FOLDER_DIMENSIONS[key] = known
+        return known
+
     @cached_property
     def zone_lookup(self) -> DataFrame:
         """Parsed zone lookup, broadcast when its size is proven small."""
-        return bounded_broadcast(zones.zone_lookup(self.tables.zone_lookup))
+        return self._checked("zone_lookup", lambda: zones.zone_lookup(self.tables.zone_lookup))
 
     @cached_property
     def zone_dimension(self) -> DataFrame:
@@ -60,7 +84,7 @@ class Study:
 
     @cached_property
     def zone_dimension_for_join(self) -> DataFrame:
-        return bounded_broadcast(self.zone_dimension)
+        return self._checked("zone_dimension", lambda: self.zone_dimension)
 
     @cached_property
     def region_census(self) -> DataFrame:
@@ -68,7 +92,7 @@ class Study:
 
     @cached_property
     def region_census_for_join(self) -> DataFrame:
-        return bounded_broadcast(self.region_census)
+        return self._checked("region_census", lambda: self.region_census)
 
     # Taxi feed ------------------------------------------------------------------
 
