@@ -24,7 +24,7 @@ def _small(df: DataFrame, n: int) -> DataFrame:
 
 
 def weighted_pagerank(
-    edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 2000
+    edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 2000
 ) -> DataFrame:
     """(node, rank) of a weighted directed graph; ranks sum to 1.
 
@@ -33,7 +33,8 @@ def weighted_pagerank(
     spread evenly over all nodes. That fixed point equals the normalised
     solution of x = 1/N + damping * P'x, where the mass of nodes without
     out-edges simply leaks; iterating that form needs no global sum per
-    step, only one at the end. Stops when no value changes by tol or more.
+    step, only one at the end. Stops when no value changes by tol or more; the
+    remaining error is then below tol * damping / (1 - damping).
     """
     ensure_checkpoint_dir(edges.sparkSession)
     ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
@@ -45,16 +46,16 @@ def weighted_pagerank(
     links = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     n_links = links.count()
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    # Every node starts each step with its teleport share; inflow along the links is added to it
+    # in one aggregation, so a step costs a single shuffle.
+    teleport = nodes.select("node", F.lit(1.0 / n).alias("_c"))
     for i in range(1, max_iter + 1):
         inflow = (
             _small(links, n_links)
             .join(x.select(F.col("node").alias("src"), "x"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
-        )
-        new = nodes.join(inflow, "node", "left").select(
-            "node", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
+            .select(F.col("dst").alias("node"), (F.lit(damping) * F.col("p") * F.col("x")).alias("_c"))
         )
+        new = teleport.unionByName(inflow).groupBy("node").agg(F.sum("_c").alias("x"))
         if i % CHECKPOINT_EVERY == 0 or i == max_iter:
             new = new.checkpoint()
             change = (
