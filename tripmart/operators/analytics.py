@@ -112,17 +112,29 @@ def hourly_zone_demand_grid(
 
 
 def trip_count_cube(scoped: DataFrame) -> DataFrame:
-    """Trips and mean fare for every subset of (PURegion, provider, year_month), with subtotals."""
-    cube = _with_month(scoped).cube("PURegion", "provider", "year_month").agg(
-        _count(), _mean_half_up("fare_amount").alias("avg_fare_amount"), F.grouping_id().alias("_gid")
+    """Trips and mean fare for every subset of (PURegion, provider, year_month), with subtotals.
+
+    Trips are first summed to the finest grain (one row per region, provider
+    and month, with exact fare sums), and the cube's eight groupings expand
+    only that small table rather than every trip.
+    """
+    fine = _with_month(scoped).groupBy("PURegion", "provider", "year_month").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(exact("fare_amount")).alias("_fare"), F.count(exact("fare_amount")).alias("_fare_n")
     )
+    cube = fine.cube("PURegion", "provider", "year_month").agg(
+        F.sum("_n").alias("trip_count"),
+        F.sum("_fare").alias("_fare"),
+        F.sum("_fare_n").alias("_fare_n"),
+        F.grouping_id().alias("_gid"),
+    )
+    mean = F.when(F.col("_fare_n") > 0, half_up_quotient(F.col("_fare"), F.col("_fare_n").cast("decimal(20,0)"), 2))
     return cube.select(
         "PURegion",
         "provider",
         "year_month",
         F.bit_count("_gid").cast("int").alias("grouping_level"),
-        "trip_count",
-        "avg_fare_amount",
+        F.col("trip_count").cast("bigint"),
+        mean.alias("avg_fare_amount"),
     )
 
 
