@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import audit
-from tripmart.operators.summaries import base_aggregate
 from tripmart.plans import publish
 from tripmart.plans.publish import WarehouseTarget
 from tripmart.plans.study import Study
@@ -157,20 +156,6 @@ def trip_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.preview(_study(spark, base_dir).scoped, 20)
 
 
-def summaries_from_base(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """All nine summaries rolled up from one base aggregate of scoped trips (no writes)."""
-    s = _study(spark, base_dir)
-    base = base_aggregate(s.scoped)
-    return {name: s.summary(name, base) for name in _summary_names()}
-
-
-def _summary_names() -> list[str]:
-    from tripmart.operators.summaries import SUMMARY_OUTPUT_NAMES
-
-    return [name for name, _ in SUMMARY_OUTPUT_NAMES]
-
-
-
 def publish_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the study from raw feeds and publish scoped trips, census and the nine summaries.
 
