@@ -31,7 +31,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name, sql):
 
 
 def test_quarantine_and_clean_rows_add_up(spark, sf001):
-    from tripmart.plans import pipeline_jobs as P
+    from tripmart.plans import study_jobs as P
     from tripmart.sources.tables import read_table
 
     quarantined = J.taxi_validation_quarantine(spark, sf001).count()

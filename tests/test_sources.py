@@ -7,7 +7,7 @@ import os
 
 from oracle import assert_same_rows
 from tripmart.operators.zones import zone_dimension
-from tripmart.plans import pipeline_jobs as J
+from tripmart.plans import study_jobs as J
 from tripmart.plans.publish import WarehouseTarget, publish_summaries
 from tripmart.plans.study import Study
 from tripmart.sources.files import new_run_folder, scan_csv_inferred, scan_csv_strings, write_csv

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import check_against_sql
-from tripmart.operators import pipeline_sql as S
-from tripmart.plans import pipeline_jobs as J
+from tripmart.operators import study_sql as S
+from tripmart.plans import study_jobs as J
 
 CASES = [
     ("project_taxi_columns", S.PROJECT_TAXI_COLUMNS_SQL, 1e-9),

@@ -6,7 +6,7 @@ own names; the tests compare it with the Spark job's result.
 
 from __future__ import annotations
 
-from tripmart.operators.pipeline_sql import (
+from tripmart.operators.study_sql import (
     CENSUS_CTE,
     LOOKUP_CTE,
     _SCOPED_CHAIN,

@@ -6,7 +6,7 @@ own names; the tests compare it with the Spark job's result.
 
 from __future__ import annotations
 
-from tripmart.operators.pipeline_sql import LOOKUP_CTE, _nan
+from tripmart.operators.study_sql import LOOKUP_CTE, _nan
 
 # Raw columns of the two feeds and whether each is floating point.
 TAXI_COLUMNS = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripmart.operators.pipeline_sql import SCOPE_MANHATTAN_TRIPS_SQL, _TRIP_CHAIN, _with
+from tripmart.operators.study_sql import SCOPE_MANHATTAN_TRIPS_SQL, _TRIP_CHAIN, _with
 
 STREAM_ZONE_WINDOW_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
