@@ -32,11 +32,13 @@ from tripmart.sources.tables import TripTables
 # dimension and settings, so jobs over the same inputs in one application build each dimension
 # once. Like Spark's own cache, an input rewritten in place needs forget_study_dimensions().
 _FOLDER_DIMENSIONS: dict[tuple[str, str, str, str], DataFrame] = {}
+_FOLDER_STUDIES: dict[tuple[str, str, str], "Study"] = {}
 
 
 def forget_study_dimensions() -> None:
-    """Drop remembered study dimensions (they are rebuilt on next use)."""
+    """Drop remembered studies and their dimensions (they are rebuilt on next use)."""
     _FOLDER_DIMENSIONS.clear()
+    _FOLDER_STUDIES.clear()
 
 
 class Study:
@@ -56,7 +58,18 @@ class Study:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Study":
-        return cls(TripTables.load(spark, base_dir), **kwargs)
+        """The study over the tables in base_dir.
+
+        Studies loaded from the same folder with the same settings in one Spark
+        application are the same object, so their stage plans (immutable
+        DataFrames) are built once and shared by every job that uses them.
+        """
+        key = (spark.sparkContext.applicationId, base_dir, repr(sorted(kwargs.items())))
+        known = _FOLDER_STUDIES.get(key)
+        if known is None:
+            known = cls(TripTables.load(spark, base_dir), **kwargs)
+            _FOLDER_STUDIES[key] = known
+        return known
 
     # Dimensions -----------------------------------------------------------------
 
