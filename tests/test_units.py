@@ -143,3 +143,16 @@ def test_zone_lookup_parses_padded_ids_and_drops_text(spark):
     )
     got = {r["location_id"]: r["Zone"] for r in zones.zone_lookup(lookup).collect()}
     assert got == {57: "A", 58: None}
+
+
+def test_forgetting_rebuilds_dimensions(spark, sf0001):
+    from tripmart.plans.study import Study, forget_study_dimensions
+
+    first = Study.load(spark, sf0001)
+    assert Study.load(spark, sf0001) is first
+    zones_before = first.zone_dimension_for_join
+    forget_study_dimensions()
+    again = Study.load(spark, sf0001)
+    assert again is not first
+    assert again.zone_dimension_for_join is not zones_before
+    assert sorted(again.zone_dimension_for_join.collect()) == sorted(zones_before.collect())

@@ -24,7 +24,7 @@ from tripmart.config import (
 )
 from tripmart.operators import census as census_ops
 from tripmart.operators import feeds, scope, summaries, zones
-from tripmart.plans.broadcast import bounded_broadcast
+from tripmart.plans.broadcast import bounded_broadcast, forget_dimensions
 from tripmart.sources.tables import TripTables
 
 
@@ -39,6 +39,7 @@ def forget_study_dimensions() -> None:
     """Drop remembered studies and their dimensions (they are rebuilt on next use)."""
     _FOLDER_DIMENSIONS.clear()
     _FOLDER_STUDIES.clear()
+    forget_dimensions()
 
 
 class Study:
