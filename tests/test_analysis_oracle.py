@@ -32,6 +32,7 @@ NAMES = [
     "airport_trip_summary",
     "congestion_surcharge_revenue",
     "market_share_by_borough",
+    "region_hour_provider_share",
 ]
 
 

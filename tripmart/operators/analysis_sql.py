@@ -242,3 +242,9 @@ d AS (SELECT r.PUBorough, median(abs(r.ratio - m.m)) AS d FROM r JOIN m USING (P
 SELECT r.*, CASE WHEN d.d <> 0 THEN abs(r.ratio - m.m) / d.d END AS score
 FROM r JOIN m USING (PUBorough) JOIN d USING (PUBorough)
 WHERE CASE WHEN d.d = 0 THEN abs(r.ratio - m.m) <> 0 ELSE abs(r.ratio - m.m) > 5 * d.d END"""
+
+REGION_HOUR_PROVIDER_SHARE_SQL = _SCOPED + """
+SELECT PURegion, pickup_hour, provider, trip_count,
+       trip_count / sum(trip_count) OVER (PARTITION BY PURegion, pickup_hour) AS trip_share
+FROM (SELECT PURegion, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, provider, count(*) AS trip_count
+      FROM scoped GROUP BY ALL)"""

@@ -237,3 +237,16 @@ def region_wealth_correlation(fare_vs_value: DataFrame, preference: DataFrame) -
         _pearson("x1", "y1").alias("corr_fare_value"),
         _pearson("x2", "y2").alias("corr_trips_density"),
     )
+
+
+def region_hour_provider_share(scoped: DataFrame) -> DataFrame:
+    """Each provider's share of the pickups of its pickup region at each hour of the day.
+
+    Shows whether the split between taxis and ride-hail in a region (and so
+    its link to regional wealth) holds around the clock or only at some hours.
+    """
+    counts = scoped.groupBy("PURegion", F.hour("tpep_pickup_datetime").cast("int").alias("pickup_hour"), "provider").agg(
+        _count()
+    )
+    w = Window.partitionBy("PURegion", "pickup_hour")
+    return counts.withColumn("trip_share", F.col("trip_count") / F.sum("trip_count").over(w))

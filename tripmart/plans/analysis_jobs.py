@@ -206,3 +206,8 @@ def strong_route_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def zone_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fewest ride-hail trip legs from zone 137 to every reachable zone id."""
     return graph.zone_hop_distance(_study(spark, base_dir).tables.ridehail, 137)
+
+
+def region_hour_provider_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each provider's share of pickups per pickup region and hour of the day."""
+    return analytics.region_hour_provider_share(_study(spark, base_dir).scoped)
