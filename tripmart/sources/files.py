@@ -38,9 +38,15 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV output at `path` with df, one file with a header row."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Replace the CSV output at `path` with df, with a header row.
+
+    single_file gathers the rows into one file, which suits small outputs
+    such as the region census; large tables should pass False and keep one
+    file per partition.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_warehouse(
