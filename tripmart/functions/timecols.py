@@ -35,3 +35,9 @@ def in_range(ts: Column | str, start: str, end: str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", _c(start), _c(end))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its hour, built from its fields so no time zone is involved."""
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.config import DEFAULT_STUDY, StudyArea
 from tripmart.functions.geometry import haversine_miles
 from tripmart.functions.numeric import exact, half_up_quotient, round_half_up
-from tripmart.functions.timecols import seconds_between, year_month
+from tripmart.functions.timecols import hour_start, seconds_between, year_month
 
 
 def _count(name: str = "trip_count") -> Column:
@@ -98,7 +98,7 @@ def hourly_zone_demand_grid(
     scoped: DataFrame, zones: DataFrame, providers: tuple[str, ...] = ("taxi", "uber"), study: StudyArea = DEFAULT_STUDY
 ) -> DataFrame:
     """Pickups for every (zone, provider, hour of the year), zero-filled."""
-    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    hour = hour_start("tpep_pickup_datetime")
     counts = scoped.groupBy("PUZone", "provider", hour.alias("pickup_hour_start")).agg(_count("pickups"))
     start = F.lit(study.year_start).cast("timestamp_ntz")
     end = F.lit(f"{study.year:04d}-12-31 23:00:00").cast("timestamp_ntz")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart.functions.timecols import hour_start
 from tripmart.functions.numeric import exact, round_half_up
 from tripmart.plans.study import Study
 from tripmart.sources.tables import TripTables
@@ -103,7 +104,7 @@ def zone_window_counts(ridehail: DataFrame, minutes: int = 15) -> DataFrame:
 
 def provider_hourly_fares(unified: DataFrame) -> DataFrame:
     """Trips and exact fare totals per pickup hour and provider over cleaned, unified trips."""
-    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    hour = hour_start("tpep_pickup_datetime")
     return unified.groupBy(hour.alias("hour_start"), "provider").agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum(exact("fare_amount")).alias("_fare")
     )
