@@ -156,3 +156,17 @@ def test_forgetting_rebuilds_dimensions(spark, sf0001):
     assert again is not first
     assert again.zone_dimension_for_join is not zones_before
     assert sorted(again.zone_dimension_for_join.collect()) == sorted(zones_before.collect())
+
+
+def test_ridehail_cleaning_can_keep_incomplete_rows(spark):
+    zoned = spark.createDataFrame(
+        [
+            ("HV0003", T0, T0, 1.0, float("nan"), "Manhattan", "Z", "Manhattan", "Z"),
+            ("HV0003", T0, None, 1.0, 9.0, "Manhattan", "Z", "Manhattan", "Z"),
+            ("HV0003", T0, T0, 0.0, 9.0, "Manhattan", "Z", "Manhattan", "Z"),
+        ],
+        "hvfhs_license_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, trip_miles double, "
+        "base_passenger_fare double, PUBorough string, PUZone string, DOBorough string, DOZone string",
+    )
+    assert feeds.clean_ridehail(zoned).count() == 0
+    assert feeds.clean_ridehail(zoned, drop_incomplete=False).count() == 2

@@ -101,13 +101,20 @@ def clean_taxi(zoned: DataFrame) -> DataFrame:
     return zoned.where(valid).withColumn("payment_type", decode_payment(F.col("payment_type")))
 
 
-def clean_ridehail(zoned: DataFrame, feed: RidehailFeed = DEFAULT_RIDEHAIL) -> DataFrame:
+def clean_ridehail(
+    zoned: DataFrame, feed: RidehailFeed = DEFAULT_RIDEHAIL, drop_incomplete: bool = True
+) -> DataFrame:
     """Drop incomplete or invalid ride-hail trips and name the licensee.
 
     Kept: no NULL or NaN in any column, trip_miles and base_passenger_fare
     > 0. The licence code becomes the operator's name (NULL for any other code).
+    drop_incomplete=False keeps rows with NULL or NaN values and applies only
+    the value rules (NaN compares above 0, so a NaN fare then stays); it
+    reproduces earlier published figures that were cleaned that way.
     """
-    valid = all_present(zoned) & (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0)
+    valid = (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0)
+    if drop_incomplete:
+        valid = all_present(zoned) & valid
     lic = F.col(feed.license_column)
     named = F.when(lic == F.lit(feed.license_code), F.lit(feed.license_name))
     return zoned.where(valid).withColumn(feed.license_column, named)
