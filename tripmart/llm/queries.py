@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import line_dedup, mixing, token_files
+from tripmart.llm import language, line_dedup, mixing, quality, shingle_join, token_files
 from tripmart.sources.files import new_run_folder
 from tripmart.sources.tables import read_table
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the part that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def mix_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
@@ -32,3 +37,24 @@ def documents_without_frequent_lines(spark: SparkSession, base_dir: str) -> Data
     kept = line_dedup.without_frequent_lines(read_table(spark, base_dir, "documents"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return shingle_join.similar_groups(read_table(spark, base_dir, "documents"), size=4, percent=85)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that a third of the documents had no part in."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.with_quality(docs, quality.train(docs, labels))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, by a model that a quarter of the documents had no part in."""
+    docs = read_table(spark, base_dir, "documents")
+    model = language.train(docs.where(~held_out(4, 2)))
+    named = language.with_language(docs.select("doc_id", "text"), *model)
+    return named.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
