@@ -40,7 +40,7 @@ COUNTER_BITS = 20
 SLICE = 1 << 10
 LEADER_ORDERS = 3
 # How many shingles above the least possible number similar sets must share in their matrix part: 1 in EXTRA.
-EXTRA = 25
+EXTRA = 20
 GROUP_CHUNK = 256
 QUERIES_PER_BIN = 2000
 # Node ids (16 bytes each) sent to every task to pick texts; more are joined by a shuffle.
@@ -217,26 +217,28 @@ def matrix_links(docs: DataFrame, found: DataFrame, nodes: DataFrame, roots: Dat
     inside = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
     inside = stored(nodes.select("node", "n", "doc_id", "copies").join(inside, "node", "left").where("copies > 1 or root is not null"), "grouped")
     groups = inside.where("root is not null").groupBy("root").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("sets"))
-    known = inside.join(groups, "root", "left").select(F.col("node").alias("_node"), F.col("doc_id").alias("_first"), F.col("root").alias("_root"), "low", "high", "sets")
+    known = inside.select(F.col("node").alias("_node"), F.col("doc_id").alias("_first"), F.col("root").alias("_root"))
     rows = (
         found.where("n > 0")
         .join(sent(stored(known, "known")), F.col("node") == F.col("_node"), "left")
         .where(F.col("_node").isNull() | F.col("doc_id").eqNullSafe(F.col("_first")))
     )
-    rows = rows.select(
-        F.posexplode("part").alias("at", "shingle"),
-        F.coalesce("_root", "node").alias("group"),
-        F.col("_root").isNull().alias("alone"),
-        *(F.coalesce(c, d).cast("int").alias(c) for c, d in (("low", "n"), ("high", "n"), ("sets", F.lit(1)), ("n", "n"))),
-    )
-    rows = rows.withColumn("room", F.col("n") - F.col("at"))
-    columns = ["shingle", "group", "low", "high", "sets", "room"]
-    together = rows.where("not alone").groupBy(columns[:-1]).agg(F.max("room").alias("room"))
-    # Most shingles are in one group only.
-    of = Window.partitionBy("shingle")
-    matrix = rows.where("alone").select(columns).unionAll(together.select(columns))
-    matrix = matrix.withColumn("least", F.min("group").over(of)).withColumn("most", F.max("group").over(of))
-    matrix = stored(matrix.where("least < most").drop("least", "most"), "matrix")
+    # Most shingles are in one group only. To sort them out, rows are kept narrow: `room` is the number of the
+    # set's shingles from this one on, with the size of a set that is no part of a larger group above it.
+    rows = rows.select("_root", F.coalesce("_root", "node").alias("group"), "n", F.posexplode("part").alias("at", "shingle"))
+    alone = rows.where("_root is null").select("shingle", "group", (F.shiftleft("n", 32) + F.col("n") - F.col("at")).alias("room"))
+    together = rows.where("_root is not null").groupBy("shingle", "group").agg(F.max(F.col("n") - F.col("at")).alias("room"))
+    of, within = Window.partitionBy("shingle"), Window.partitionBy("group")
+    matrix = alone.unionAll(together).withColumn("least", F.min("group").over(of)).withColumn("most", F.max("group").over(of))
+    matrix = stored(matrix.where("least < most").select("shingle", "group", "room"), "matrix")
+    # A single set that shares too few shingles with all others together links with none of them.
+    n = F.shiftright("room", 32)
+    single = matrix.where(n > 0).withColumn("shared", F.count("*").over(within)).where(F.col("shared") > F.floor(n / EXTRA))
+    room = F.col("room").bitwiseAND(0xFFFFFFFF)
+    single = single.select("shingle", "group", n.alias("low"), n.alias("high"), F.lit(1).cast("long").alias("sets"), room.alias("room"))
+    sizes = sent(stored(groups.withColumnRenamed("root", "group"), "group-sizes"))
+    matrix = single.unionAll(matrix.where(n == 0).join(sizes, "group").select("shingle", "group", "low", "high", "sets", "room"))
+    matrix = stored(matrix, "matrix")
     # What comes before the first shared shingle is not shared, so `room` there bounds the overlap of two sets;
     # at the k-th shared shingle the bound is k - 1 higher. `extra` is how many more than one they must share.
     x, y = matrix.alias("x"), matrix.alias("y")

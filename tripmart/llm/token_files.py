@@ -14,8 +14,10 @@ gives a folder without documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,11 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 BLOCK_IDS = 1 << 21
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 64
+WORD_END = "</w>"
+# A sign between a letter and white space stands alone for the tokenizer too.
+FULL_STOP = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 BLOCK_SCHEMA = "part int, block int, id_bytes int, n_ids long, doc_ids array<long>, ends binary, ids binary"
 
 
@@ -91,8 +97,9 @@ class EliasFano:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space, word by word.
 
-    Words seen before come from a bounded memory, which is what makes this
-    several times faster than encoding every text anew.
+    Words seen before come from a bounded memory, and new words of letters only
+    are encoded in one go and told apart by their last pieces, which carry the
+    mark of a word's end. That is several times faster than encoding every text anew.
     """
 
     def __init__(self, path: str, end_id: int = END_ID) -> None:
@@ -100,29 +107,50 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+        self.dtype = np.dtype("<u2" if len(self.is_last) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        plain = [w for w in new if w.isalpha()]
+        ids = np.frombuffer(b"".join(self._each([" ".join(plain)])), self.dtype)
+        ends = (np.flatnonzero(self.is_last[ids]) + 1) * self.dtype.itemsize
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self.known.update((w, data[i:j]) for w, i, j in zip(plain, [0, *ends.tolist()], ends.tolist()))
+        rest = [w for w in new if w not in self.known]
+        self.known.update(zip(rest, self._each(rest)))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text and the end id, as bytes."""
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[w] = np.array(e.ids, self.dtype).tobytes()
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [FULL_STOP.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts[i : i + TEXTS_AT_ONCE]]
+            new = [w for w in set().union(*split) if w not in self.known]
+            self._learn(new)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words)) + self.end
+            if len(self.known) > CACHED_WORDS:
+                for w in new:
+                    del self.known[w]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return WordEncoder(path, end_id)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
     """Encode every whole text of docs (doc_id, text) and write the token folder `path`."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         width = encoder.dtype.itemsize
         doc_ids, pieces, size = [], [], 0
 
