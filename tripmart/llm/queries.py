@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language, line_dedup, mixing, quality, shingle_join, token_files
+from tripmart.llm import language, line_dedup, mixing, pieces, pseudonyms, quality, shingle_join, token_files
 from tripmart.sources.files import new_run_folder
 from tripmart.sources.tables import read_table
 
@@ -58,3 +58,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out(4, 2)))
     named = language.with_language(docs.select("doc_id", "text"), *model)
     return named.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str = "sample key") -> DataFrame:
+    """All documents with personal data replaced by pseudonyms; give a secret key of your own for real data."""
+    return pseudonyms.pseudonymized(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def piece_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    both = pieces.decoded(pieces.encoded(docs, piece_model_path()), piece_model_path())
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return both.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("restored"))

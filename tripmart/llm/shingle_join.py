@@ -282,3 +282,17 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     answer = stored(grouped.join(least, "root").select(F.col("node").alias("_node"), "component"), "answer")
     ids = found.join(sent(answer), (F.col("node") == F.col("_node")) & (F.col("n") > 0), "left")
     return ids.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """docs without those that are similar to a document of lower doc_id, directly or through others.
+
+    Of rows that repeat both doc_id and text one stays. Rows without a doc_id or without words all stay.
+    """
+    found = stored(similar_groups(docs, size, percent), "similar")
+    named = found.where("n_shingles > 0 and doc_id is not null")
+    later = stored(named.where("doc_id != component_id").select("doc_id").distinct(), "later")
+    again = stored(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    first = docs.join(sent(later), "doc_id", "left_anti")
+    once = first.join(sent(again), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return first.join(sent(again), "doc_id", "left_anti").unionByName(once).select(*docs.columns)
