@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language, line_dedup, mixing, pieces, pseudonyms, quality, shingle_join, token_files
+from tripmart.llm import language, line_dedup, mixing, nearest, pieces, pseudonyms, quality, shingle_join, token_files, vector_dedup
 from tripmart.sources.files import new_run_folder
 from tripmart.sources.tables import read_table
 
@@ -75,3 +75,13 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     both = pieces.decoded(pieces.encoded(docs, piece_model_path()), piece_model_path())
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return both.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("restored"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest vectors found of every twentieth vector, by inner product."""
+    return nearest.nearest(read_table(spark, base_dir, "embeddings"), every=20, k=20)
+
+
+def duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors that are linked by cosines of 0.95 or more, and the vector that each group keeps."""
+    return vector_dedup.duplicate_groups(read_table(spark, base_dir, "embeddings"), least=0.95)
