@@ -25,6 +25,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from tripmart.llm.storage import stored
 GIANT_CHARS = 50_000
 CHUNK_CHARS = 16_384
 TEXTS_AT_ONCE = 64
+CACHED_WORDS = 800_000
 BLANK = "▁"
 
 # A place between two pieces: its position, and the piece that ends there.
@@ -54,12 +56,32 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         self.lead = len(self.library.encode("\n"))
         self.follows = lru_cache(maxsize=1_000_000)(self._follows)
+        self.known: dict[str, bytes] = {}
+        self.texts = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i) else p.encode() for i, p in enumerate(map(self.library.id_to_piece, ids))]
         self.whole = lru_cache(maxsize=100_000)(lambda piece: len(piece) == 1 or len(self.ids(piece)) == 1)
 
     def ids(self, text: str) -> list[int]:
         """The ids of a text that starts at a piece, without the blank that the library puts before a text."""
         return self.library.encode("\n" + text.replace(BLANK, " "))[self.lead :]
 
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit numbers. Words are encoded once, since pieces part before each single blank."""
+        split = [(t or "").split(" ") for t in texts]
+        new = list({w for words in split for w in words if w not in self.known})
+        self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, self.library.encode(new, num_threads=1)))
+        for text, words in zip(texts, split):
+            if "" in words or BLANK in text:
+                yield np.array(self.library.encode(text or ""), "<i4").tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            for w in new:
+                del self.known[w]
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that ids stand for."""
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").replace(BLANK, " ")[1:]
+
     def _follows(self, a: str, b: str) -> bool:
         """Whether b may be the piece after a."""
         if not a or self.hard(a[-1], b[0]):
@@ -194,12 +216,14 @@ def encoded(docs: DataFrame, path: str, giant_chars: int = GIANT_CHARS, chunk_ch
     names = docs.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_model(path).library
+        model = piece_model(path)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                ids = library.encode([t or "" for t in part["text"].to_pylist()], num_threads=1)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(ids, pa.list_(pa.int32()))], [*names, "pieces"])
+                ids = list(model.encode(part["text"].to_pylist()))
+                ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
+                found = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), found], [*names, "pieces"])
 
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
     usual = docs.where(~giant).mapInArrow(encode, StructType(list(docs.schema.fields)).add("pieces", ArrayType(IntegerType())))
@@ -213,11 +237,11 @@ def decoded(docs: DataFrame, path: str) -> DataFrame:
     names = docs.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_model(path).library
+        model = piece_model(path)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                texts = library.decode([p or [] for p in part["pieces"].to_pylist()])
+                texts = [model.decode(p or []) for p in part["pieces"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(texts, pa.string())], [*names, "decoded"])
 
     return docs.mapInArrow(decode, StructType(list(docs.schema.fields)).add("decoded", "string"))

@@ -37,7 +37,7 @@ SHARD_NODES = 1500
 MAX_CENTRES = 4096
 BLOCK_NODES = 4096
 NEAR, DEGREE, BACK, SLACK = 32, 12, 2, 1.2
-STARTS, BEAM, WIDEST, QUERIES = 16, 24, 96, 1024
+STARTS, BEAM, WIDEST, QUERIES, EXPANDED = 16, 24, 96, 512, 20_000
 AUDITED, RECALL = 64, 0.99
 
 
@@ -106,16 +106,18 @@ def in_range(x: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.n
         if ids.shape[1] > beam:
             top = np.argpartition(-sims, beam - 1, axis=1)[:, :beam]
             ids, sims, waiting = (np.take_along_axis(v, top, axis=1) for v in (ids, sims, waiting))
-    edge = np.concatenate(hits)
-    while len(edge):
-        new = graph[edge[:, 1]]
-        of = np.repeat(edge[:, 0], new.shape[1])[new.ravel() >= 0]
-        new = new.ravel()[new.ravel() >= 0]
-        pairs = np.unique((of * n + new)[~seen[of, new]])
-        of, new = pairs // n, pairs % n
-        seen[of, new] = True
-        look(of, new)
-        edge = hits[-1]
+    left = [np.concatenate(hits)]
+    while left:
+        edges = left.pop()
+        for i in range(0, len(edges), EXPANDED):
+            edge = edges[i : i + EXPANDED]
+            new = graph[edge[:, 1]]
+            of, at = np.nonzero((new >= 0) & ~seen[edge[:, :1], np.maximum(new, 0)])
+            pairs = np.unique(edge[of, 0] * n + new[of, at])
+            seen[pairs // n, pairs % n] = True
+            look(pairs // n, pairs % n)
+            if len(hits[-1]):
+                left.append(hits[-1])
     found = np.unique(np.concatenate(hits), axis=0)
     return np.column_stack([queries[found[:, 0]], found[:, 1]])
 
