@@ -16,14 +16,15 @@ os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     builder = (
         SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "4").config("spark.ui.enabled", "false")
     )
-    if not SparkSession.getActiveSession():
-        # One machine runs the tests, so a private temporary folder stands in for the shared one.
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="llm-tests-"))
+    # Tests run on one machine, so a private folder will do where no shared one is set.
+    folder = SparkConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="llm-tests-")
+    builder = builder.config("spark.checkpoint.dir", folder)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
