@@ -25,6 +25,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     builder = (
@@ -32,13 +33,12 @@ def spark():
         .appName("tripmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Tests run on one machine, so a private folder will do where no shared one is set.
+        .config("spark.checkpoint.dir", SparkConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tripmart-tests-"))
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a private temporary folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripmart-tests-"))
     yield session
 
 

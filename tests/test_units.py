@@ -145,17 +145,64 @@ def test_zone_lookup_parses_padded_ids_and_drops_text(spark):
     assert got == {57: "A", 58: None}
 
 
-def test_forgetting_rebuilds_dimensions(spark, sf0001):
-    from tripmart.plans.study import Study, forget_study_dimensions
-
-    first = Study.load(spark, sf0001)
-    assert Study.load(spark, sf0001) is first
-    zones_before = first.zone_dimension_for_join
-    forget_study_dimensions()
-    again = Study.load(spark, sf0001)
-    assert again is not first
-    assert again.zone_dimension_for_join is not zones_before
-    assert sorted(again.zone_dimension_for_join.collect()) == sorted(zones_before.collect())
+def test_new_files_are_seen_by_the_next_job(spark, sf0001, tmp_path):
+    import shutil
+
+    from tripmart.plans.study_jobs import provider_summary
+
+    base = shutil.copytree(sf0001, tmp_path / "tables", copy_function=shutil.copyfile)
+    base.chmod(0o755)
+    trips = base / "taxi_trips.parquet"
+    content = trips.read_bytes()
+    trips.unlink()
+    trips.mkdir()
+    counts = []
+    for name in ("first.parquet", "second.parquet"):
+        (trips / name).write_bytes(content)
+        counts.append({r["provider"]: r["trip_count"] for r in provider_summary(spark, str(base)).collect()})
+    changed = [k for k in counts[0] if counts[1][k] != counts[0][k]]
+    assert len(changed) == 1 and counts[1][changed[0]] == 2 * counts[0][changed[0]]
+
+
+def test_loops_that_hit_their_limit_raise(spark):
+    import pytest
+
+    from tripmart.operators import graph
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(6)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        graph.hop_distances(chain, 0, max_hops=3)
+    with pytest.raises(RuntimeError):
+        graph.connected_components(chain.toDF("a", "b"), max_iter=2)
+    assert graph.hop_distances(chain, 0).count() == 7
+
+
+def test_csv_keeps_blanks_around_text(spark, tmp_path):
+    from tripmart.sources.files import scan_csv_strings, write_csv
+
+    write_csv(spark.createDataFrame([(" Lower",), ("Lower",), ("Lower ",)], "region string"), str(tmp_path / "out"))
+    assert {r[0] for r in scan_csv_strings(spark, str(tmp_path / "out")).collect()} == {" Lower", "Lower", "Lower "}
+
+
+def test_line_delimited_boundaries(spark, tmp_path):
+    from tripmart.sources.shapes import read_geojson_zones
+
+    ring = "[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]"
+    line = '{"type": "Feature", "properties": {"LocationID": "%d", "zone": "Z", "borough": "B"}, "geometry": {"type": "Polygon", "coordinates": ' + ring + "}}"
+    (tmp_path / "zones.json").write_text("\n".join(line % i for i in (4, 5)))
+    got = read_geojson_zones(spark, str(tmp_path / "zones.json"), collection=False).collect()
+    assert [(r["location_id"], r["zone"], len(r["geometry"][0][0])) for r in got] == [(4, "Z", 4), (5, "Z", 4)]
+
+
+def test_stream_takes_both_zeros_for_equal(spark, tmp_path):
+    from tripmart.streaming.jobs import distinct_rows
+
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (2, None), (2, None)], "a int, x double")
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = distinct_rows(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in")))
+    options = {"path": str(tmp_path / "out"), "checkpointLocation": str(tmp_path / "state")}
+    stream.writeStream.format("parquet").options(**options).trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
 def test_ridehail_cleaning_can_keep_incomplete_rows(spark):

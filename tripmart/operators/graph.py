@@ -68,6 +68,8 @@ def weighted_pagerank(
                 break
         else:
             x = new
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -92,6 +94,8 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} steps")
     return labels
 
 
@@ -115,6 +119,8 @@ def hop_distances(edges: DataFrame, source: int, max_hops: int = 10_000) -> Data
             break
         visited = visited.unionByName(reached).checkpoint()
         frontier = reached
+    else:
+        raise RuntimeError(f"there are nodes more than {max_hops - 1} edges away")
     return visited
 
 

@@ -86,6 +86,8 @@ def _kth_values(
             (F.col("_upto") - F.col("c")).alias("below"),
         )
         state = state.where(~open_).unionByName(chosen).checkpoint()
+    else:
+        raise RuntimeError(f"ranks are not narrowed down after {max_rounds} rounds")
     single = state.where(F.col("lo") >= F.col("hi")).select(*keys, "rank", F.col("lo").alias("value"))
     few = state.where(F.col("lo") < F.col("hi"))
     n_few = few.count()

@@ -23,32 +23,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-# Checked dimensions of this process, keyed by Spark application and the dimension's plan. The same plan
-# over the same input paths gives the same rows while those inputs are unchanged, as with
-# Spark's own cache; call forget_dimensions() after rewriting an input in place.
-_CHECKED: dict[tuple[str, int, int], DataFrame] = {}
-
-
-def forget_dimensions() -> None:
-    """Drop every remembered dimension (they are rebuilt on next use)."""
-    _CHECKED.clear()
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """Checkpoint df and mark it for broadcast if its row count is at most max_rows.
 
     The checkpoint is written to the shared checkpoint folder, which cuts the
     dimension's lineage: later plans read a few stored rows instead of
     re-planning and recomputing its aggregates. A larger df is returned
-    unmarked, leaving the join to a shuffle. A dimension with the same plan
-    is checked once per session and then reused.
+    unmarked, leaving the join to a shuffle.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    known = _CHECKED.get(key)
-    if known is not None:
-        return known
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    result = F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored
-    _CHECKED[key] = result
-    return result
+    return F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored

@@ -54,7 +54,7 @@ def publish_summaries(
     year = study.study.year
     scoped_path = f"{out_root}/manhattan_taxi_uber_tripdata_{year}"
     write_parquet(study.scoped, scoped_path)
-    write_csv(study.region_census, f"{out_root}/manhattan_region_census_{year}")
+    write_csv(study.region_census, f"{out_root}/manhattan_region_census_{year}", single_file=True)
 
     scoped = spark.read.parquet(scoped_path)
     base = base_aggregate(scoped).cache()

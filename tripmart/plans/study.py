@@ -9,7 +9,6 @@ decide whether they are broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,24 +23,10 @@ from tripmart.config import (
 )
 from tripmart.operators import census as census_ops
 from tripmart.operators import feeds, scope, summaries, zones
-from tripmart.plans.broadcast import bounded_broadcast, forget_dimensions
+from tripmart.plans.broadcast import bounded_broadcast
 from tripmart.sources.tables import TripTables
 
 
-# Size-checked dimensions of studies loaded from a folder, keyed by Spark application, folder,
-# dimension and settings, so jobs over the same inputs in one application build each dimension
-# once. Like Spark's own cache, an input rewritten in place needs forget_study_dimensions().
-_FOLDER_DIMENSIONS: dict[tuple[str, str, str, str], DataFrame] = {}
-_FOLDER_STUDIES: dict[tuple[str, str, str], "Study"] = {}
-
-
-def forget_study_dimensions() -> None:
-    """Drop remembered studies and their dimensions (they are rebuilt on next use)."""
-    _FOLDER_DIMENSIONS.clear()
-    _FOLDER_STUDIES.clear()
-    forget_dimensions()
-
-
 class Study:
     """Stages of the taxi-versus-ride-hail study over one set of input tables."""
 
@@ -61,35 +46,17 @@ class Study:
     def load(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Study":
         """The study over the tables in base_dir.
 
-        Studies loaded from the same folder with the same settings in one Spark
-        application are the same object, so their stage plans (immutable
-        DataFrames) are built once and shared by every job that uses them.
+        Each call reads the folder afresh. Keep one study to share its stages
+        and dimensions among several jobs.
         """
-        key = (spark.sparkContext.applicationId, base_dir, repr(sorted(kwargs.items())))
-        known = _FOLDER_STUDIES.get(key)
-        if known is None:
-            known = cls(TripTables.load(spark, base_dir), **kwargs)
-            _FOLDER_STUDIES[key] = known
-        return known
+        return cls(TripTables.load(spark, base_dir), **kwargs)
 
     # Dimensions -----------------------------------------------------------------
 
-    def _checked(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A size-checked dimension, remembered per input folder when the study has one."""
-        folder, spark = self.tables.source_dir, self.tables.spark
-        if folder is None or spark is None:
-            return bounded_broadcast(build())
-        key = (spark.sparkContext.applicationId, folder, name, repr((self.study, self.taxi_feed, self.ridehail_feed)))
-        known = _FOLDER_DIMENSIONS.get(key)
-        if known is None:
-            known = bounded_broadcast(build())
-            _FOLDER_DIMENSIONS[key] = known
-        return known
-
     @cached_property
     def zone_lookup(self) -> DataFrame:
         """Parsed zone lookup, broadcast when its size is proven small."""
-        return self._checked("zone_lookup", lambda: zones.zone_lookup(self.tables.zone_lookup))
+        return bounded_broadcast(zones.zone_lookup(self.tables.zone_lookup))
 
     @cached_property
     def zone_dimension(self) -> DataFrame:
@@ -98,7 +65,7 @@ class Study:
 
     @cached_property
     def zone_dimension_for_join(self) -> DataFrame:
-        return self._checked("zone_dimension", lambda: self.zone_dimension)
+        return bounded_broadcast(self.zone_dimension)
 
     @cached_property
     def region_census(self) -> DataFrame:
@@ -106,7 +73,7 @@ class Study:
 
     @cached_property
     def region_census_for_join(self) -> DataFrame:
-        return self._checked("region_census", lambda: self.region_census)
+        return bounded_broadcast(self.region_census)
 
     # Taxi feed ------------------------------------------------------------------
 

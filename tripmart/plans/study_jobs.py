@@ -85,7 +85,7 @@ def region_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region census figures, written as a CSV file with a header and read back with inferred types."""
     study = _study(spark, base_dir)
     path = new_run_folder(spark, "region_census")
-    write_csv(study.region_census, path)
+    write_csv(study.region_census, path, single_file=True)
     back = spark.read.option("header", True).schema(
         "PURegion string, aprox_property_value int, population_density int"
     ).csv(path)

@@ -38,15 +38,14 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV output at `path` with df, with a header row.
 
-    single_file gathers the rows into one file, which suits small outputs
-    such as the region census; large tables should pass False and keep one
-    file per partition.
+    Text keeps its leading and trailing blanks. single_file gathers the rows
+    into one file, which suits only small outputs such as the region census.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_warehouse(

@@ -17,14 +17,12 @@ MULTIPOLYGON = "array<array<array<array<double>>>>"
 
 
 def _features(spark: SparkSession, path: str, collection: bool) -> DataFrame:
-    feature = (
-        "struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>"
-    )
+    fields = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
     if collection:
-        doc = spark.read.schema(f"features array<{feature}>").option("multiLine", True).json(path)
+        doc = spark.read.schema(f"features array<struct<{fields}>>").option("multiLine", True).json(path)
         return doc.select(F.posexplode("features").alias("record_no", "f"))
-    lines = spark.read.schema(f"f {feature}").json(path)
-    return lines.select(F.monotonically_increasing_id().alias("record_no"), "f")
+    lines = spark.read.schema(fields).json(path)
+    return lines.select(F.monotonically_increasing_id().alias("record_no"), F.struct("properties", "geometry").alias("f"))
 
 
 def read_geojson_zones(

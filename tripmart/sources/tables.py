@@ -51,22 +51,11 @@ class TripTables:
         }
         self._spark = spark
         self._base_dir = base_dir
-        # Only a study read entirely from one folder is identified by that folder.
-        self._from_folder = base_dir is not None and all(df is None for df in self._given.values())
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "TripTables":
         return cls(spark=spark, base_dir=base_dir)
 
-    @property
-    def source_dir(self) -> str | None:
-        """The folder every table is read from, or None when tables were given as DataFrames."""
-        return self._base_dir if self._from_folder else None
-
-    @property
-    def spark(self) -> SparkSession | None:
-        return self._spark
-
     def _table(self, name: str) -> DataFrame:
         df = self._given.get(name)
         if df is None:

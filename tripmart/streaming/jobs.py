@@ -121,8 +121,12 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
     No watermark bounds the state, since a copy may arrive any time later;
     on a cluster the state store should be the RocksDB provider so state
     lives on local disk and in checkpoints rather than in executor memory.
+    Zeros that differ only in their sign are equal, as in a batch job.
     """
-    return stream.dropDuplicates()
+    numbers = [f.name for f in stream.schema if f.dataType.typeName() in ("double", "float")]
+    unsigned = {f"_unsigned_{c}": F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in numbers}
+    keys = [c for c in stream.columns if c not in numbers] + list(unsigned)
+    return stream.withColumns(unsigned).dropDuplicates(keys).drop(*unsigned)
 
 
 def streaming_study(

@@ -31,8 +31,10 @@ class LateRowPaths:
 def _ledger(spark: SparkSession, path: str) -> list[tuple[int, object, object]]:
     try:
         rows = spark.read.parquet(path).select("batch_id", "watermark", "max_event").collect()
-    except AnalysisException:
-        return []
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
     return [(r[0], r[1], r[2]) for r in rows]
 
 
