@@ -12,8 +12,9 @@ large group of similar documents:
    rare shingles first. Sets that are similar must share a known number of
    these, so groups that share fewer are ruled out.
 4. For the groups left, queries are first held against the union of a group's
-   shingles, which bounds their overlap with any member. Only groups that
-   qualify are opened, and members compared one by one.
+   shingles, which bounds their overlap with any member: in outline (a bitmap)
+   before whole sets are shuffled, then exactly. Only groups that qualify are
+   opened, and members compared one by one.
 
 Defined results: texts that are null or have no words link with nothing; fewer
 words than a shingle has are one shingle; repeated rows are separate documents
@@ -42,6 +43,8 @@ LEADER_ORDERS = 3
 # How many shingles above the least possible number similar sets must share in their matrix part: 1 in EXTRA.
 EXTRA = 20
 GROUP_CHUNK = 256
+# A set's outline is a bitmap of so many 64-bit words, with one bit for each shingle.
+OUTLINE_WORDS = 16
 QUERIES_PER_BIN = 2000
 # Node ids (16 bytes each) sent to every task to pick texts; more are joined by a shuffle.
 MAX_IDS = 1_000_000
@@ -122,19 +125,39 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """(node, shingles): the whole sets of the given nodes (node, doc_id), from their texts."""
+    """(node, n, outline, shingles): the whole sets of the given nodes (node, doc_id), from their texts."""
+
+    def outline(s: np.ndarray) -> list[int]:
+        bits = np.zeros(64 * OUTLINE_WORDS, np.uint8)
+        bits[s.view(np.uint64) % np.uint64(len(bits))] = 1
+        return np.packbits(bits).view(np.int64).tolist()
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.unique(shingle_hashes(w, size)).view(np.int64) for w in text_words(batch["text"])]
             ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))], ["node", "shingles"]
-            )
+            values = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))
+            outlines = pa.array(map(outline, sets), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(map(len, sets), pa.int64()), outlines, values], names)
+
+    names = ["node", "n", "outline", "shingles"]
 
     nodes = nodes.withColumnRenamed("doc_id", "_of")
     picked = docs.select("doc_id", "text").join(F.broadcast(nodes) if row_count_at_most(nodes, MAX_IDS) else nodes, F.col("doc_id").eqNullSafe(F.col("_of")))
-    return stored(picked.select("node", "text").mapInArrow(shingles, "node long, shingles array<long>"), "shingle-sets")
+    return stored(picked.select("node", "text").mapInArrow(shingles, "node long, n long, outline array<long>, shingles array<long>"), "shingle-sets")
+
+
+def qualifying(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The queries (node, group) whose outline lets them share enough shingles with the union of the group's sets.
+
+    Every bit that only the query has stands for a shingle, at least, that no member has.
+    """
+    words = range(OUTLINE_WORDS)
+    union = members.join(sets.select("node", "outline"), "node").groupBy(F.col("group").alias("of"))
+    union = union.agg(F.array(*(F.bit_or(F.col("outline")[i]) for i in words)).alias("union"))
+    asked = queries.join(sets.select("node", "n", "outline"), "node").join(union, F.col("group") == F.col("of"))
+    own = sum(F.bit_count(F.col("outline")[i].bitwiseAND(F.bitwise_not(F.col("union")[i]))) for i in words)
+    return stored(asked.where(100 * (F.col("n") - own) >= percent * F.col("n")).select("node", "group"), "qualifying")
 
 
 def group_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -143,6 +166,7 @@ def group_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent
     members has (group, chunk, node); chunks bound what is held in memory, and
     groups with many queries are compared in several tasks.
     """
+    queries = qualifying(queries, members, sets, percent)
     per_group = queries.groupBy(F.col("group").alias("of")).agg((F.floor(F.count("*") / QUERIES_PER_BIN) + 1).cast("int").alias("shares"))
     per_group = stored(per_group, "group-shares")
     members = members.join(per_group, F.col("group") == F.col("of")).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
@@ -230,30 +254,29 @@ def matrix_links(docs: DataFrame, found: DataFrame, nodes: DataFrame, roots: Dat
     together = rows.where("_root is not null").groupBy("shingle", "group").agg(F.max(F.col("n") - F.col("at")).alias("room"))
     of, within = Window.partitionBy("shingle"), Window.partitionBy("group")
     matrix = alone.unionAll(together).withColumn("least", F.min("group").over(of)).withColumn("most", F.max("group").over(of))
-    matrix = stored(matrix.where("least < most").select("shingle", "group", "room"), "matrix")
+    matrix = matrix.where("least < most").withColumn("often", F.count("*").over(of))
+    matrix = stored(matrix.select("shingle", "group", "room", "often"), "matrix")
     # A single set that shares too few shingles with all others together links with none of them.
+    # Similar sets share more shingles than `spare`, so each can do without that many: its most frequent ones.
     n = F.shiftright("room", 32)
+    spare = f"floor(ceil({{}} * {percent} / 100) / {EXTRA})"
     single = matrix.where(n > 0).withColumn("shared", F.count("*").over(within)).where(F.col("shared") > F.floor(n / EXTRA))
+    single = single.withColumn("rank", F.row_number().over(within.orderBy(F.desc("often"), "shingle"))).where(f"rank > {spare.format('shiftright(room, 32)')}")
     room = F.col("room").bitwiseAND(0xFFFFFFFF)
     single = single.select("shingle", "group", n.alias("low"), n.alias("high"), F.lit(1).cast("long").alias("sets"), room.alias("room"))
     sizes = sent(stored(groups.withColumnRenamed("root", "group"), "group-sizes"))
     matrix = single.unionAll(matrix.where(n == 0).join(sizes, "group").select("shingle", "group", "low", "high", "sets", "room"))
     matrix = stored(matrix, "matrix")
-    # What comes before the first shared shingle is not shared, so `room` there bounds the overlap of two sets;
-    # at the k-th shared shingle the bound is k - 1 higher. `extra` is how many more than one they must share.
+    # What comes before the first shared shingle is not shared, so `room` there bounds the overlap of two sets.
+    # Up to `extra` shared shingles before it may have been left out above.
     x, y = matrix.alias("x"), matrix.alias("y")
     extra = f"floor(least(x.low, y.low) / {EXTRA})"
     fits = f"{100 + percent} * (least(x.room, y.room) + {extra}) >= {percent} * (x.low + y.low)"
     similar = f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low and x.group < y.group"
     shared = x.join(y, F.expr(f"x.shingle = y.shingle and {similar} and {fits}"))
-    pairs = shared.groupBy("x.group", "y.group", "x.sets", "y.sets", "x.low", "y.low").agg(
-        F.count("*").alias("shared"), F.max("x.room").alias("room"), F.max("y.room").alias("space")
-    )
-    pairs = pairs.toDF("a", "b", "m", "n", "low", "least", "shared", "room", "space")
-    enough = (F.col("shared") > F.floor(F.least("low", "least") / EXTRA)) & (
-        (100 + percent) * F.least("room", "space") >= percent * (F.col("low") + F.col("least"))
-    )
-    pairs = pairs.where(enough)
+    left_out = f"greatest(if(x.sets = 1, {spare.format('x.low')}, 0), if(y.sets = 1, {spare.format('y.low')}, 0))"
+    pairs = shared.selectExpr("x.group as a", "y.group as b", "x.sets as m", "y.sets as n", f"cast({extra} - {left_out} as int) as fewer")
+    pairs = pairs.groupBy(pairs.columns).count().where("count > fewer")
     pairs = stored(pairs.selectExpr("if(m > n, b, a) as query", "if(m > n, a, b) as group"), "group-pairs")
     inside = inside.where("root is not null").select("root", "node")
     queries = pairs.join(inside, F.col("query") == F.col("root"), "left").select(F.coalesce("node", "query").alias("node"), "group")
