@@ -1,23 +1,30 @@
 """Split a stream into on-time rows and rows arriving behind the event-time watermark.
 
 Spark drops late rows silently inside stateful operators; here they are
-kept and routed to a quarantine table instead. As in Spark, the watermark
-of micro-batch N is the largest event time seen in batches before N, less
-an allowed delay. Each batch is split by that watermark inside
-foreachBatch. A small ledger table records, per batch id, the watermark
-used and the batch's own largest event time; a replayed batch reuses its
-recorded watermark, and both outputs are written into a batch_id partition
-with dynamic overwrite, so a replay replaces rather than duplicates rows.
+kept and routed to a quarantine table instead. Rows arrive by period (such
+as the month of the file they were delivered in), periods in ascending
+order. The watermark of a period is the largest event time in all earlier
+periods, less an allowed delay, so it doesn't matter into how many files or
+micro-batches a period falls. A small ledger table records each batch's
+largest event time per period. Both outputs and the ledger are written into
+a batch_id partition with dynamic overwrite, so a replayed batch replaces
+its rows rather than repeating them.
+
+Rows without an event time or period, and rows of the first period, are on time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+LEDGER_SCHEMA = "period string, max_event timestamp_ntz, batch_id long"
 
 
 @dataclass(frozen=True)
@@ -28,72 +35,71 @@ class LateRowPaths:
     checkpoint: str
 
 
-def _ledger(spark: SparkSession, path: str) -> list[tuple[int, object, object]]:
+def _ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Largest event times of the batches so far; none before the first batch."""
     try:
-        rows = spark.read.parquet(path).select("batch_id", "watermark", "max_event").collect()
+        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return []
+            return spark.createDataFrame([], LEDGER_SCHEMA)
         raise
-    return [(r[0], r[1], r[2]) for r in rows]
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    tagged = df.withColumn("batch_id", F.lit(batch_id))
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 class LateRowSplitter:
-    """foreachBatch handler that splits each micro-batch by the event-time watermark."""
+    """foreachBatch handler that splits each micro-batch by the watermarks of its periods."""
 
     def __init__(
-        self, paths: LateRowPaths, event_col: str, delay_seconds: int, plausible: Column | None = None
+        self, paths: LateRowPaths, event_col: str, period_col: str, delay_seconds: int, plausible: Column | None = None
     ) -> None:
         self.paths = paths
         self.event_col = event_col
-        self.delay_seconds = delay_seconds
-        self.plausible = plausible
+        self.period_col = period_col
+        self.delay = timedelta(seconds=delay_seconds)
+        self.plausible = F.lit(True) if plausible is None else plausible
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = _ledger(spark, self.paths.ledger)
-        recorded = {b: (wm, mx) for b, wm, mx in ledger}
-        if batch_id in recorded:
-            watermark = recorded[batch_id][0]
-        else:
-            earlier = [mx for b, _, mx in ledger if b < batch_id and mx is not None]
-            watermark = None
-            if earlier:
-                watermark = spark.createDataFrame([(max(earlier),)], "t timestamp_ntz").select(
-                    (F.col("t") - F.make_dt_interval(secs=F.lit(self.delay_seconds))).alias("w")
-                ).collect()[0][0]
-        event = F.col(self.event_col)
-        wm = F.lit(watermark).cast("timestamp_ntz")
-        late = event.isNull() | (F.lit(watermark is not None) & (event < wm))
-        tagged = batch.withColumn("_late", late).withColumn("watermark", wm).withColumn("batch_id", F.lit(batch_id))
-        tagged = tagged.persist()
+        batch = batch.persist()
         try:
-            cols = [c for c in batch.columns]
-            _write_partition(tagged.where(~F.col("_late")).select(*cols, "batch_id"), self.paths.on_time)
-            _write_partition(tagged.where(F.col("_late")).select(*cols, "watermark", "batch_id"), self.paths.quarantine)
-            if batch_id not in recorded:
-                advancing = tagged if self.plausible is None else tagged.where(self.plausible)
-                max_event = advancing.agg(F.max(self.event_col)).collect()[0][0]
-                spark.createDataFrame(
-                    [(batch_id, watermark, max_event)], "batch_id long, watermark timestamp_ntz, max_event timestamp_ntz"
-                ).write.mode("append").parquet(self.paths.ledger)
+            event = F.when(self.plausible, F.col(self.event_col))
+            own = batch.groupBy(F.col(self.period_col).alias("period")).agg(F.max(event).alias("max_event"))
+            own = own.where("period is not null").collect()
+            earlier = _ledger(spark, self.paths.ledger).where(F.col("batch_id") < batch_id)
+            seen = [*earlier.groupBy("period").agg(F.max("max_event").alias("max_event")).collect(), *own]
+            watermarks = []
+            for period, _ in own:
+                before = [latest for p, latest in seen if p < period and latest is not None]
+                watermarks.append((period, max(before) - self.delay if before else None))
+            # One row per period in the batch.
+            known = F.broadcast(spark.createDataFrame(watermarks, "_period string, watermark timestamp_ntz"))
+            tagged = batch.join(known, F.col(self.period_col) == F.col("_period"), "left").drop("_period")
+            late = F.coalesce(F.col(self.event_col) < F.col("watermark"), F.lit(False))
+            _write_partition(tagged.where(~late).drop("watermark"), self.paths.on_time, batch_id)
+            _write_partition(tagged.where(late), self.paths.quarantine, batch_id)
+            _write_partition(spark.createDataFrame(own, "period string, max_event timestamp_ntz"), self.paths.ledger, batch_id)
         finally:
-            tagged.unpersist()
+            batch.unpersist()
 
 
 def split_late_rows(
-    stream: DataFrame, paths: LateRowPaths, event_col: str, delay_seconds: int, plausible: Column | None = None
+    stream: DataFrame,
+    paths: LateRowPaths,
+    event_col: str,
+    period_col: str,
+    delay_seconds: int,
+    plausible: Column | None = None,
 ) -> StreamingQuery:
     """Start the split over every available micro-batch; late rows go to the quarantine table.
 
     `plausible`, when given, limits which rows may advance the watermark
     (for example, excluding clocks set far into the future).
     """
-    handler = LateRowSplitter(paths, event_col, delay_seconds, plausible)
+    handler = LateRowSplitter(paths, event_col, period_col, delay_seconds, plausible)
     return (
         stream.writeStream.queryName("late_row_split")
         .option("checkpointLocation", paths.checkpoint)
@@ -103,6 +109,12 @@ def split_late_rows(
     )
 
 
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """One side of the split as stored, without the batch_id partition column."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_on_time(spark: SparkSession, paths: LateRowPaths, schema: StructType) -> DataFrame:
+    """The on-time rows of a stream with this schema."""
+    return spark.read.schema(schema).parquet(paths.on_time).select(*schema.names)
+
+
+def read_quarantine(spark: SparkSession, paths: LateRowPaths, schema: StructType) -> DataFrame:
+    """The late rows of a stream with this schema, each with the watermark it missed."""
+    late = StructType([*schema.fields]).add("watermark", "timestamp_ntz")
+    return spark.read.schema(late).parquet(paths.quarantine).select(*late.names)
