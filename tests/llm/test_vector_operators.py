@@ -40,3 +40,14 @@ def test_duplicate_groups_match_all_pairs(table):
     assert len(got) == 605 and got[9003].kept and got[9000].n_links == 0
     assert [got[i].n_links for i in range(600)] == (links.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(600)] == root.tolist()
+
+
+def test_a_large_group_of_near_copies_keeps_all_its_links(spark):
+    random = np.random.default_rng(5)
+    x = random.standard_normal((6000, 16))
+    x[1000:] = x[0] + 0.2 * random.standard_normal((5000, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.duplicate_groups(vectors, 0.95).collect()}
+    assert [got[i] for i in range(6000)] == links.tolist()

@@ -1,20 +1,16 @@
-"""Near-duplicate vectors by cosine, found with a robust-pruned flat graph.
-
-1. Equal vectors form one node. Every node goes to the shards of its two nearest
-   centres, which are a sample of the vectors that grows with their number.
-2. In each shard a graph is built: every node keeps a few edges to near nodes in
-   different directions (robust pruning). The lists of a node from all its
-   shards are united.
-3. Every node is searched for: a greedy search starts at the shard's medoids and
-   keeps the best nodes seen. Whatever lies in range is expanded in turn, until
-   the range holds nothing new.
-4. In each shard the recall is audited: for a sample of nodes all true links are
-   computed. If some were missed, the search is repeated with a wider beam, and
-   if that doesn't help, the shard's nodes are all compared.
-   Every link is checked in double precision.
-
-Shards are bounded: one with more nodes is cut into blocks, and each pair of
-blocks is searched as a shard of its own, so that no link between them is lost.
+"""Near-duplicate vectors by cosine, found by comparing all vectors.
+
+1. Equal vectors form one node. Nodes are dealt to blocks by a hash, so blocks
+   are alike in size, however the vectors lie.
+2. Every pair of blocks is compared in a task of its own, so no link is missed.
+   Products in single precision tell most pairs apart; those too close to the
+   threshold for that are computed again in double precision.
+3. A task returns no pairs: only how many links each node has there, and the
+   least node that it reaches. So a large group of near copies stays small.
+
+The number of comparisons grows with the square of the number of different
+vectors. No index is used: where vectors spread over many dimensions, bounds on
+angles rule out next to nothing, and a search of near neighbours misses links.
 
 Defined results: vectors that can't be compared (see `vectors.usable`) link with
 nothing; repeated vec_ids give one row; an empty table gives an empty table.
@@ -22,196 +18,84 @@ nothing; repeated vec_ids give one row; an empty table gives an empty table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.storage import stored
 from tripmart.llm.vectors import matrix, usable
 
-SHARD_NODES = 1500
-MAX_CENTRES = 4096
-BLOCK_NODES = 4096
-NEAR, DEGREE, BACK, SLACK = 32, 12, 2, 1.2
-STARTS, BEAM, WIDEST, QUERIES, EXPANDED = 16, 24, 96, 512, 20_000
-AUDITED, RECALL = 64, 0.99
+# Small tables are cut into BLOCKS blocks to share out the work, larger ones into as many as BLOCK_NODES asks for.
+BLOCKS, BLOCK_NODES = 8, 1 << 16
+# Comparisons held in memory at a time, and pairs computed again at a time.
+TILE_ROWS, TILE_COLUMNS, AGAIN = 512, 4096, 1 << 16
 
 
 def directions(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def pruned_graph(x: np.ndarray) -> np.ndarray:
-    """(nodes, DEGREE) neighbours, -1 where there are fewer: near ones, none of them much closer to a nearer one."""
-    n, near = len(x), min(NEAR, len(x) - 1)
-    out = np.full((n, DEGREE), -1)
-    for i in range(0, n if near > 0 else 0, QUERIES):
-        rows = np.arange(i, min(n, i + QUERIES))
-        sims = x[rows] @ x.T
-        sims[rows - i, rows] = -np.inf
-        ids = np.argpartition(-sims, near - 1, axis=1)[:, :near]
-        own = np.take_along_axis(sims, ids, axis=1)
-        order = np.argsort(-own, axis=1)
-        ids, own = np.take_along_axis(ids, order, axis=1), np.take_along_axis(own, order, axis=1)
-        between = np.einsum("qad,qbd->qab", x[ids], x[ids])
-        open_ = np.ones(ids.shape, bool)
-        for k in range(DEGREE):
-            some = open_.any(axis=1)
-            pick = open_.argmax(axis=1)
-            out[rows[some], k] = ids[some, pick[some]]
-            chosen = between[np.arange(len(rows)), pick]
-            open_ &= ~(SLACK * (1 - chosen) <= 1 - own)
-            open_[np.arange(len(rows)), pick] = False
-    return out
-
-
-def medoids(x: np.ndarray) -> np.ndarray:
-    """The nodes nearest to the means of the groups around a few spread-out nodes."""
-    pivots = x[:: max(1, len(x) // STARTS)][:STARTS]
-    group = (x @ pivots.T).argmax(axis=1)
-    return np.unique([(x @ x[group == g].mean(axis=0)).argmax() for g in np.unique(group)])
-
-
-def in_range(x: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-    """(query, node) pairs with a cosine of at least `least`, as found by greedy search and range expansion."""
-    n, rows, hits = len(x), np.arange(len(queries)), []
-    seen = np.zeros((len(queries), n), bool)
-
-    def look(of: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        sims = np.einsum("ij,ij->i", x[queries[of]], x[nodes])
-        found = sims >= least
-        hits.append(np.column_stack([of[found], nodes[found]]))
-        return sims
-
-    # A query is a node itself, so its own edges are followed too.
-    ids = np.column_stack([np.broadcast_to(starts, (len(queries), len(starts))), queries])
-    np.put_along_axis(seen, ids, True, axis=1)
-    sims = look(np.repeat(rows, ids.shape[1]), ids.ravel()).reshape(ids.shape)
-    waiting = np.ones(ids.shape, bool)
-    while waiting.any():
-        pick = np.where(waiting, sims, -np.inf).argmax(axis=1)
-        active = waiting[rows, pick]
-        waiting[rows, pick] = False
-        new = np.where(active[:, None], graph[ids[rows, pick]], -1)
-        fresh = (new >= 0) & ~seen[rows[:, None], np.maximum(new, 0)]
-        of, at = np.nonzero(fresh)
-        found = np.full(new.shape, -np.inf)
-        seen[of, new[of, at]] = True
-        found[of, at] = look(of, new[of, at])
-        ids, sims, waiting = np.hstack([ids, new]), np.hstack([sims, found]), np.hstack([waiting, fresh])
-        if ids.shape[1] > beam:
-            top = np.argpartition(-sims, beam - 1, axis=1)[:, :beam]
-            ids, sims, waiting = (np.take_along_axis(v, top, axis=1) for v in (ids, sims, waiting))
-    left = [np.concatenate(hits)]
-    while left:
-        edges = left.pop()
-        for i in range(0, len(edges), EXPANDED):
-            edge = edges[i : i + EXPANDED]
-            new = graph[edge[:, 1]]
-            of, at = np.nonzero((new >= 0) & ~seen[edge[:, :1], np.maximum(new, 0)])
-            pairs = np.unique(edge[of, 0] * n + new[of, at])
-            seen[pairs // n, pairs % n] = True
-            look(pairs // n, pairs % n)
-            if len(hits[-1]):
-                left.append(hits[-1])
-    found = np.unique(np.concatenate(hits), axis=0)
-    return np.column_stack([queries[found[:, 0]], found[:, 1]])
-
-
-def all_in_range(x: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
-    """Every node's links (node, other), searched with a beam wide enough to pass the audit."""
-    starts, beam = medoids(x), BEAM
-    sample = np.unique(np.linspace(0, len(x) - 1, AUDITED).astype(int))
-    true = int(np.count_nonzero(x[sample] @ x.T >= least + 1e-12))
-    while (poor := len(in_range(x, graph, starts, sample, least, beam)) < RECALL * true) and beam < WIDEST:
-        beam *= 2
-    groups = [np.arange(i, min(len(x), i + QUERIES)) for i in range(0, len(x), QUERIES)]
-    if poor:
-        parts = [np.argwhere(x[g] @ x.T >= least) + [g[0], 0] for g in groups]
-    else:
-        parts = [in_range(x, graph, starts, g, least, beam) for g in groups]
-    found = np.concatenate(parts)
-    both = np.unique(np.concatenate([found, found[:, ::-1]]), axis=0)
-    return both[both[:, 0] != both[:, 1]]
-
-
-def _sharded(nodes: DataFrame, centres: np.ndarray) -> DataFrame:
-    """(shard, block, node, copies, shards, vector): each node in the shards of its two nearest centres."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.sort(np.argsort(-(directions(matrix(batch["vector"])) @ centres.T), axis=1, kind="stable")[:, :2], axis=1)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(near.tolist(), pa.list_(pa.int32()))], [*names, "shards"])
-
-    names = nodes.columns
-    kind = nodes.schema["vector"].dataType.simpleString()
-    found = stored(nodes.mapInArrow(assign, f"node long, copies long, vector {kind}, shards array<int>"), "assigned")
-    rows = found.withColumn("shard", F.explode("shards"))
-    blocks = stored(rows.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks")), "shard-blocks")
-    # A shard of one block is the pair (0, 0); others are searched by pairs of blocks.
-    rows = rows.join(F.broadcast(blocks), "shard").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.withColumn("other", other)
-    return stored(rows.select("shard", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "copies", "shards", "vector"), "sharded")
+def joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """root, the least member of each node's group, after the groups of i and j have been united pair by pair."""
+    while len(apart := np.flatnonzero(root[i] != root[j])):
+        i, j = i[apart], j[apart]
+        parent = np.arange(len(root))
+        np.minimum.at(parent, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        root = parent[root]
+    return root
+
+
+def linked(x: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the unit vectors x, the copies it links with and the least place it reaches.
+
+    Places in left are compared with those in right; if both are the same, each pair counts once.
+    """
+    links, root, single = np.zeros(len(x)), np.arange(len(x)), x.astype("f4")
+    # More than rounding can change a product of unit vectors in single precision.
+    doubt = (x.shape[1] + 8) * float(np.finfo("f4").eps)
+    for top in range(0, len(left), TILE_ROWS):
+        rows = left[top : top + TILE_ROWS]
+        for start in range(top if left is right else 0, len(right), TILE_COLUMNS):
+            columns = right[start : start + TILE_COLUMNS]
+            near = single[rows] @ single[columns].T
+            i, j = np.nonzero(near >= least - doubt)
+            unsure = near[i, j] < least + doubt
+            i, j = rows[i], columns[j]
+            fine = ~unsure
+            for some in np.split(found := np.flatnonzero(unsure), range(AGAIN, len(found), AGAIN)):
+                fine[some] = np.einsum("ij,ij->i", x[i[some]], x[j[some]]) >= least
+            if left is right:
+                fine &= i < j
+            i, j = i[fine], j[fine]
+            if len(i):
+                links += np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
+                root = joined(root, i, j)
+    return links, root
 
 
 def duplicate_groups(vectors: DataFrame, least: float) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vec_id; vectors link from a cosine of `least` on."""
     known = stored(usable(vectors), "vectors")
     nodes = stored(known.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).select("node", "copies", "vector"), "vector-nodes")
-    n = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("node")).limit(min(MAX_CENTRES, n // SHARD_NODES + 1)).select("vector").toPandas()
-    rows = _sharded(nodes, directions(np.array(sample["vector"].tolist(), "f8").reshape(len(sample), -1) if len(sample) else np.ones((1, 1))))
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table["node"].to_numpy()
-        graph = pruned_graph(directions(matrix(table["vector"])))
-        near = [g[g >= 0].tolist() for g in graph]
-        # The nearest nodes link back, so that every node can be reached.
-        for i, found in enumerate(graph[:, :BACK].tolist()):
-            for j in found:
-                if j >= 0 and i not in near[j]:
-                    near[j].append(i)
-        return pa.table({"node": ids, "near": pa.array([ids[g].tolist() for g in near], pa.list_(pa.int64()))})
-
-    key = ["shard", "a", "b"]
-    lists = rows.groupBy(key).applyInArrow(build, "node long, near array<long>")
-    lists = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
-
-    def search(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+    blocks = max(BLOCKS, -(-nodes.count() // BLOCK_NODES))
+    rows = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = rows.select(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "node", "copies", "vector")
+
+    def compare(table: pa.Table) -> pa.Table:
+        # In the order of their ids, the least place in a group is that of its least node.
+        table = table.sort_by("node")
         ids, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
-        near, place = table["near"].to_pylist(), {v: i for i, v in enumerate(ids.tolist())}
-        near = [[place[v] for v in row if v in place] for row in near]
-        graph = np.full((len(ids), max(1, max(map(len, near)))), -1)
-        for row, found in zip(graph, near):
-            row[: len(found)] = found
-        links = all_in_range(directions(matrix(table["vector"])), graph, least)
-        a, b = table["a"][0].as_py(), table["b"][0].as_py()
-        i, j = links.T
-        if a != b:
-            i, j = links[block[i] != block[j]].T
-        # A pair that two shards share counts in the first of them.
-        shards, shard = np.array(table["shards"].to_pylist()), table["shard"][0].as_py()
-        earlier = np.zeros(len(i), bool)
-        for s in range(shards.shape[1]):
-            earlier |= (shards[i, s] < shard) & (shards[i, s][:, None] == shards[j]).any(axis=1)
-        count = np.bincount(i[~earlier], weights=copies[j[~earlier]], minlength=len(ids)).astype(np.int64)
-        root = ids.copy()
-        while len(i):
-            lower = root.copy()
-            np.minimum.at(lower, i, root[j])
-            if (lower == root).all():
-                break
-            root = lower
-        return pa.table({"node": ids, "links": count, "root": root})
-
-    found = rows.join(lists, "node").groupBy(key).applyInArrow(search, "node long, links long, root long")
-    found = stored(found.where("links > 0 or node != root"), "vector-links")
+        left, right = (np.flatnonzero(block == table[c][0].as_py()) for c in ("a", "b"))
+        right = left if table["a"][0] == table["b"][0] else right
+        links, root = linked(directions(matrix(table["vector"])), copies, left, right, least)
+        some = links > 0
+        return pa.table({"node": ids[some], "links": links[some].astype(np.int64), "root": ids[root[some]]})
+
+    found = stored(rows.groupBy("a", "b").applyInArrow(compare, "node long, links long, root long"), "vector-links")
     roots = components(found.select("node", "root").where("node != root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     answer = nodes.select("node", "copies", "vector").join(links, "node", "left").join(roots, "node", "left")
