@@ -70,6 +70,15 @@ def test_similar_groups_match_all_pairs(docs, rows, size, percent):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
+@pytest.mark.parametrize(("size", "percent", "lengths"), [(4, 85, (22, 23, 26)), (5, 80, (23, 24, 29))])
+def test_a_text_links_with_the_longer_member_of_a_group(spark, size, percent, lengths):
+    # The longest text is similar to the second only. Other words give other hashes, and so another order of shingles.
+    texts = [" ".join(f"w{group}x{i}" for i in range(n)) for group in range(100) for n in lengths]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_groups(table, size, percent).collect()}
+    assert got == {i: i - i % 3 for i in range(300)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Personal data below is made up.
     text = "Card 4111 1111 1111 1111, not 4111111111111112; 39.197.112.39; a.b1@mail.example.com; 2023-02-28; +1 (319) 555-5132"

@@ -268,13 +268,13 @@ def matrix_links(docs: DataFrame, found: DataFrame, nodes: DataFrame, roots: Dat
     matrix = single.unionAll(matrix.where(n == 0).join(sizes, "group").select("shingle", "group", "low", "high", "sets", "room"))
     matrix = stored(matrix, "matrix")
     # What comes before the first shared shingle is not shared, so `room` there bounds the overlap of two sets.
-    # Up to `extra` shared shingles before it may have been left out above.
+    # Some shared shingles may come before it: up to `extra` in the matrix, and up to `left_out` that were left out above.
     x, y = matrix.alias("x"), matrix.alias("y")
     extra = f"floor(least(x.low, y.low) / {EXTRA})"
-    fits = f"{100 + percent} * (least(x.room, y.room) + {extra}) >= {percent} * (x.low + y.low)"
+    left_out = f"greatest(if(x.sets = 1, {spare.format('x.low')}, 0), if(y.sets = 1, {spare.format('y.low')}, 0))"
+    fits = f"{100 + percent} * (least(x.room, y.room) + greatest({extra}, {left_out})) >= {percent} * (x.low + y.low)"
     similar = f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low and x.group < y.group"
     shared = x.join(y, F.expr(f"x.shingle = y.shingle and {similar} and {fits}"))
-    left_out = f"greatest(if(x.sets = 1, {spare.format('x.low')}, 0), if(y.sets = 1, {spare.format('y.low')}, 0))"
     pairs = shared.selectExpr("x.group as a", "y.group as b", "x.sets as m", "y.sets as n", f"cast({extra} - {left_out} as int) as fewer")
     pairs = pairs.groupBy(pairs.columns).count().where("count > fewer")
     pairs = stored(pairs.selectExpr("if(m > n, b, a) as query", "if(m > n, a, b) as group"), "group-pairs")
