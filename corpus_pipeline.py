@@ -24,8 +24,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share; n_chars follows the text."""
-    kept = line_dedup.without_frequent_lines(docs).select(*docs.columns)
+    """Drop the lines that ten or more documents share from all but the first of them; n_chars follows the text.
+
+    So of a text with many copies one stays whole, for the next stage to keep.
+    """
+    kept = line_dedup.without_frequent_lines(docs, keep_first=True).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 

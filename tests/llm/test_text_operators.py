@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tripmart.llm import line_dedup, mixing, pieces, pseudonyms, quality, shingle_join, token_files
 
 SCHEMA = "doc_id long, text string, source string, target string"
@@ -79,6 +80,13 @@ def test_a_text_links_with_the_longer_member_of_a_group(spark, size, percent, le
     assert got == {i: i - i % 3 for i in range(300)}
 
 
+def test_one_copy_of_a_frequent_text_stays_whole(spark):
+    text = "\n".join(f"line {i} of a text with many copies" for i in range(5))
+    table = spark.createDataFrame([(i, text) for i in range(12)] + [(20, "another text\nof two lines")], "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, corpus_pipeline.own_lines(spark, table, ""), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect() if r.text) == [(0, text), (20, "another text\nof two lines")]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Personal data below is made up.
     text = "Card 4111 1111 1111 1111, not 4111111111111112; 39.197.112.39; a.b1@mail.example.com; 2023-02-28; +1 (319) 555-5132"

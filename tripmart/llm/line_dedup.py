@@ -92,11 +92,12 @@ class LineRuns:
         return self.settled
 
 
-def without_frequent_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, batches: int = BATCHES) -> DataFrame:
+def without_frequent_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, batches: int = BATCHES, keep_first: bool = False) -> DataFrame:
     """docs with the lines dropped whose key occurs in at least min_docs documents.
 
     Adds n_lines (before dropping) and n_dropped. The table is taken in as
     `batches` batches by a hash of doc_id, all hashed in one pass over the texts.
+    With keep_first, the document of the least doc_id that holds such a line keeps it.
     """
     keys = stored(document_keys(docs, min_chars), "line-keys")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
@@ -104,7 +105,11 @@ def without_frequent_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars:
     runs = LineRuns(min_docs)
     for b in range(batches):
         runs.add(counts.where(F.col("batch") == b).select("key", "docs"))
-    dropped = keys.join(runs.frequent(), "key").groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("key").alias("_dropped"))
+    shared = keys.join(runs.frequent(), "key")
+    if keep_first:
+        first = stored(shared.groupBy("key").agg(F.min("doc_id").alias("_first")), "line-first")
+        shared = keys.join(first, "key").where(~F.col("doc_id").eqNullSafe(F.col("_first")))
+    dropped = shared.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("key").alias("_dropped"))
     return drop_lines(docs, stored(dropped, "line-dropped"), min_chars)
 
 
