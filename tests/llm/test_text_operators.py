@@ -101,6 +101,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(card)) % 10 == 0
 
 
+def test_long_secrets_get_pseudonyms(spark):
+    # The keys below are made up.
+    keys = ["0123456789abcdef" * 8, "Ab3" * 3000]
+    table = spark.createDataFrame([(i, f'secret = "{k}" end') for i, k in enumerate(keys)], "doc_id int, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymized(table, "a").collect()}
+    for i, key in enumerate(keys):
+        new = re.fullmatch('secret = "([A-Za-z0-9]+)" end', got[i].text)[1]
+        assert got[i].n_replaced == 1 and len(new) == len(key) and key[:16] not in new
+
+
 def test_quality_learns_from_labels(spark):
     good = [(i, f"the {i} of that and the other thing with this {i * 7}.", 1) for i in range(200)]
     bad = [(1000 + i, f"BUY{i}!! NOW!! W{i}!! WIN!! X{i * 3}!!", 0) for i in range(100)]

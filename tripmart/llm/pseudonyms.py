@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Values of more symbols than this are hashed through a digest.
+DIGESTED = 64
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 PHONE = r"(?<![\d(+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-SECRET = r"""(?<=[=: "'])(?<=(?i:token|password|passwd|secret|key)\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9]{8,64}(?![A-Za-z0-9])"""
+SECRET = r"""(?<=[=: "'])(?<=(?i:token|password|passwd|secret|key)\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9]{8,}"""
 # Date formats with a pattern for each.
 DATES = {
     "yyyy-MM-dd": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
@@ -43,12 +45,15 @@ SYMBOLS = {"d": ("0", 10), "l": ("a", 26), "u": ("A", 26), "h": ("a", 6)}
 def feistel(values: Column, sizes: Column, key: str) -> Column:
     """Permute an array of numbers, each from 0 to below its size, under a key."""
 
-    def turn(state: Column, i: Column) -> Column:
+    def turn(state: Column, i: Column, sizes: Column) -> Column:
         others = F.array_join(F.transform(state, lambda x, j: F.when((i + j) % 2 == 0, x.cast("string")).otherwise("-")), ",")
-        shift = lambda j: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), j.cast("string"), others), 256), 1, 12), 16, 10)
-        return F.transform(state, lambda x, j: F.when((i + j) % 2 == 0, x).otherwise((x + shift(j).cast("long")) % F.get(sizes, j)))
+        shift = lambda j, seen: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), j.cast("string"), seen), 256), 1, 12), 16, 10)
+        moved = lambda seen: F.transform(state, lambda x, j: F.when((i + j) % 2 == 0, x).otherwise((x + shift(j, seen).cast("long")) % F.get(sizes, j)))
+        return F.flatten(F.transform(F.array(F.when(F.size(state) > DIGESTED, F.sha2(others, 256)).otherwise(others)), moved))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, turn)
+    # Arrays of one let what all symbols need be computed once, so that long values take time in proportion.
+    rounds = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    return F.flatten(F.transform(F.array(sizes), lambda known: F.aggregate(rounds, values, lambda state, i: turn(state, i, known))))
 
 
 def _by_format(value: Column, form: Column, key: str) -> Column:
