@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language, line_dedup, mixing, nearest, pieces, pseudonyms, quality, shingle_join, token_files, vector_dedup
+from tripmart.llm import hash_tree, language, line_dedup, mixing, nearest, pieces, prefix_trie, pseudonyms, quality, shingle_join, token_files, url_filter, vector_dedup
 from tripmart.sources.files import new_run_folder
 from tripmart.sources.tables import read_table
 
@@ -85,3 +86,33 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of vectors that are linked by cosines of 0.95 or more, and the vector that each group keeps."""
     return vector_dedup.duplicate_groups(read_table(spark, base_dir, "embeddings"), least=0.95)
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row per node of the conversations' trie, with a hash of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    hashes = prefix_trie.ends_hashes(ends)
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(hashes, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none))
+
+
+def checked_manifest(docs: DataFrame, now: Mapping[str, Column]) -> DataFrame:
+    """The manifest of docs, and whether each row, as it reads now, still leads to the same root."""
+    folded = F.coalesce(F.try_element_at("copied", F.lit(-1)), F.col("root"))
+    rows = hash_tree.versions(docs, now).withColumn("folded_root", folded).withColumn("verified", F.col("folded_root") == F.col("root"))
+    return rows.drop("copied")
+
+
+# Whole top-level domains and language editions that the sample crawl leaves out or keeps.
+PAGE_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may enter the corpus, judged by its address."""
+    pages = url_filter.judged(read_table(spark, base_dir, "pages").select("page_id", "url"), PAGE_RULES)
+    return pages.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict", "judged.terms")
