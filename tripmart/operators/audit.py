@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import PAYMENT_LABELS, RidehailFeed, StudyArea
-from tripmart.functions.numeric import present
-from tripmart.operators.feeds import attach_zone_names
+from tripmart.config import DEFAULT_TAXI, RidehailFeed, StudyArea, TaxiFeed
+from tripmart.operators.feeds import attach_zone_names, project_taxi, valid_ridehail, valid_taxi
 from tripmart.operators.scope import in_study_borough, in_study_year
 
 STAGE_ORDER = (
@@ -30,13 +29,6 @@ STAGE_ORDER = (
 )
 
 
-def _all_present(cols: list[tuple[str, bool]]) -> F.Column:
-    out = F.lit(True)
-    for name, is_double in cols:
-        out = out & (present(name) if is_double else F.col(name).isNotNull())
-    return out
-
-
 def _known_zone_flags(df: DataFrame, zones: DataFrame, pu: str, do: str) -> DataFrame:
     """Adds _pu_known/_do_known: whether the zone name is a row of the zone dimension."""
     z = zones.select("zone")
@@ -53,46 +45,15 @@ def stage_row_counts(
     zones: DataFrame,
     study: StudyArea,
     ridehail_feed: RidehailFeed,
+    taxi_feed: TaxiFeed = DEFAULT_TAXI,
 ) -> DataFrame:
     """(stage, row_count) for the ten stages from raw feeds to scoped trips.
 
     `lookup` is the parsed zone lookup and `zones` the zone dimension, both
     marked for broadcast by the caller when small.
     """
-    t = attach_zone_names(
-        taxi.select(
-            "tpep_pickup_datetime",
-            "tpep_dropoff_datetime",
-            "passenger_count",
-            "trip_distance",
-            "fare_amount",
-            "payment_type",
-            "PULocationID",
-            "DOLocationID",
-        ),
-        lookup,
-    )
-    t_clean = (
-        _all_present(
-            [
-                ("tpep_pickup_datetime", False),
-                ("tpep_dropoff_datetime", False),
-                ("passenger_count", True),
-                ("trip_distance", True),
-                ("fare_amount", True),
-                ("payment_type", False),
-                ("PUBorough", False),
-                ("PUZone", False),
-                ("DOBorough", False),
-                ("DOZone", False),
-            ]
-        )
-        & (F.col("passenger_count") > 0)
-        & (F.col("trip_distance") > 0)
-        & (F.col("fare_amount") > 0)
-        & F.col("payment_type").isin(*PAYMENT_LABELS.keys())
-    )
-    t = _known_zone_flags(t.withColumn("_clean", t_clean), zones, "PUZone", "DOZone")
+    t = attach_zone_names(project_taxi(taxi, taxi_feed), lookup)
+    t = _known_zone_flags(t.withColumn("_clean", valid_taxi(t)), zones, "PUZone", "DOZone")
     t_scoped = (
         F.col("_clean")
         & in_study_year("tpep_pickup_datetime", "tpep_dropoff_datetime", study)
@@ -111,25 +72,7 @@ def stage_row_counts(
         ridehail.select(*ridehail_feed.analysis_columns).withColumn("_licensee", F.coalesce(lic, F.lit(False))),
         lookup,
     )
-    r_clean = (
-        F.col("_licensee")
-        & _all_present(
-            [
-                ("hvfhs_license_num", False),
-                ("pickup_datetime", False),
-                ("dropoff_datetime", False),
-                ("trip_miles", True),
-                ("base_passenger_fare", True),
-                ("PUBorough", False),
-                ("PUZone", False),
-                ("DOBorough", False),
-                ("DOZone", False),
-            ]
-        )
-        & (F.col("trip_miles") > 0)
-        & (F.col("base_passenger_fare") > 0)
-    )
-    r = _known_zone_flags(r.withColumn("_clean", r_clean), zones, "PUZone", "DOZone")
+    r = _known_zone_flags(r.withColumn("_clean", F.col("_licensee") & valid_ridehail(r)), zones, "PUZone", "DOZone")
     r_scoped = (
         F.col("_clean")
         & in_study_year("pickup_datetime", "dropoff_datetime", study)

@@ -85,20 +85,26 @@ def all_present(df: DataFrame) -> F.Column:
     return out
 
 
-def clean_taxi(zoned: DataFrame) -> DataFrame:
-    """Drop incomplete or invalid taxi trips and decode the payment type.
-
-    Kept: no NULL or NaN in any column, passenger_count, trip_distance and
-    fare_amount all > 0, payment_type 1 to 6.
-    """
-    valid = (
+def valid_taxi(zoned: DataFrame) -> F.Column:
+    """No NULL or NaN in any column, passenger_count, trip_distance and fare_amount all > 0, payment_type 1 to 6."""
+    return (
         all_present(zoned)
         & (F.col("passenger_count") > 0)
         & (F.col("trip_distance") > 0)
         & (F.col("fare_amount") > 0)
         & F.col("payment_type").isin(*PAYMENT_LABELS.keys())
     )
-    return zoned.where(valid).withColumn("payment_type", decode_payment(F.col("payment_type")))
+
+
+def clean_taxi(zoned: DataFrame) -> DataFrame:
+    """Drop incomplete or invalid taxi trips and decode the payment type."""
+    return zoned.where(valid_taxi(zoned)).withColumn("payment_type", decode_payment(F.col("payment_type")))
+
+
+def valid_ridehail(zoned: DataFrame, drop_incomplete: bool = True) -> F.Column:
+    """trip_miles and base_passenger_fare > 0 and, with drop_incomplete, no NULL or NaN in any column."""
+    valid = (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0)
+    return all_present(zoned) & valid if drop_incomplete else valid
 
 
 def clean_ridehail(
@@ -106,18 +112,14 @@ def clean_ridehail(
 ) -> DataFrame:
     """Drop incomplete or invalid ride-hail trips and name the licensee.
 
-    Kept: no NULL or NaN in any column, trip_miles and base_passenger_fare
-    > 0. The licence code becomes the operator's name (NULL for any other code).
+    The licence code becomes the operator's name (NULL for any other code).
     drop_incomplete=False keeps rows with NULL or NaN values and applies only
     the value rules (NaN compares above 0, so a NaN fare then stays); it
     reproduces earlier published figures that were cleaned that way.
     """
-    valid = (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0)
-    if drop_incomplete:
-        valid = all_present(zoned) & valid
     lic = F.col(feed.license_column)
     named = F.when(lic == F.lit(feed.license_code), F.lit(feed.license_name))
-    return zoned.where(valid).withColumn(feed.license_column, named)
+    return zoned.where(valid_ridehail(zoned, drop_incomplete)).withColumn(feed.license_column, named)
 
 
 def conform_taxi(cleaned: DataFrame, feed: TaxiFeed = DEFAULT_TAXI) -> DataFrame:

@@ -86,10 +86,9 @@ def with_census(summary: DataFrame, census: DataFrame) -> DataFrame:
     return summary.join(census, "PURegion", "left")
 
 
-def zone_summary(measures: DataFrame) -> DataFrame:
-    keys = ["PURegion", "PUZone", "PULat", "PULon", "provider"]
-    r = roll_up(measures, keys)
-    return r.select(
+def trip_figures(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trip count, mean distance, mean fare and fare per mile of each group."""
+    return roll_up(measures, keys).select(
         *keys,
         _count(),
         _avg("dist").alias("avg_trip_distance"),
@@ -98,28 +97,16 @@ def zone_summary(measures: DataFrame) -> DataFrame:
     )
 
 
+def zone_summary(measures: DataFrame) -> DataFrame:
+    return trip_figures(measures, ["PURegion", "PUZone", "PULat", "PULon", "provider"])
+
+
 def region_summary(measures: DataFrame, census: DataFrame) -> DataFrame:
-    keys = ["PURegion", "provider"]
-    r = roll_up(measures, keys).select(
-        *keys,
-        _count(),
-        _avg("dist").alias("avg_trip_distance"),
-        _avg("fare").alias("avg_fare_amount"),
-        _fare_per_mile_rounded_means().alias("fare_per_mile"),
-    )
-    return with_census(r, census)
+    return with_census(trip_figures(measures, ["PURegion", "provider"]), census)
 
 
 def monthly_region_trends(measures: DataFrame, census: DataFrame) -> DataFrame:
-    keys = ["PURegion", "year_month", "provider"]
-    r = roll_up(measures, keys).select(
-        *keys,
-        _count(),
-        _avg("dist").alias("avg_trip_distance"),
-        _avg("fare").alias("avg_fare_amount"),
-        _fare_per_mile_rounded_means().alias("fare_per_mile"),
-    )
-    return with_census(r, census)
+    return with_census(trip_figures(measures, ["PURegion", "year_month", "provider"]), census)
 
 
 def hourly_trends(measures: DataFrame) -> DataFrame:

@@ -11,15 +11,19 @@ writes are submitted concurrently.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.summaries import SUMMARY_OUTPUT_NAMES, base_aggregate
+from tripmart.plans.counted import CountedStudy
 from tripmart.plans.study import Study
 from tripmart.sources.files import write_csv, write_parquet, write_warehouse
+from tripmart.sources.versions import publish
 
 
 PARALLEL_TABLES = 4
@@ -60,14 +64,17 @@ def publish_summaries(
     base = base_aggregate(scoped).cache()
     study.region_census_for_join  # checked once here, before the concurrent writes share it
 
+    def load(table: str, written: DataFrame) -> None:
+        location = f"{warehouse.location}/{table}" if warehouse.location else None
+        write_warehouse(written, table, warehouse.format, warehouse.options, location)
+
     def publish_one(name: str, output: str) -> tuple[str, int]:
         table = table_name(output, year)
         path = f"{out_root}/{table}"
         write_parquet(study.summary(name, base), path)
         written = spark.read.parquet(path)
-        if warehouse is not None:
-            location = f"{warehouse.location}/{table}" if warehouse.location else None
-            write_warehouse(written, table, warehouse.format, warehouse.options, location)
+        if warehouse is not None and warehouse.format is None:
+            load(table, written)
         return table, written.count()
 
     try:
@@ -77,4 +84,49 @@ def publish_summaries(
             counts = list(pool.map(lambda pair: publish_one(*pair), SUMMARY_OUTPUT_NAMES))
     finally:
         base.unpersist()
+    if warehouse is not None and warehouse.format is not None:
+        # Connectors that are registered with the session are only found from its own thread.
+        for table, _ in counts:
+            load(table, spark.read.parquet(f"{out_root}/{table}"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Versions -----------------------------------------------------------------------
+
+STUDY_PART = "study"
+STAGE_COUNTS = "stage_row_counts"
+REVISED = ("trip_count", "avg_trip_distance", "avg_fare_amount", "fare_per_mile")
+
+
+def publish_version(spark: SparkSession, study: CountedStudy, store: str) -> str:
+    """Publish the study as a new version of a store and return its folder.
+
+    Readers who look up the store's current folder switch from one complete
+    version to the next. The folder also holds how many rows each stage kept, counted
+    while the version was written.
+    """
+
+    def write(folder: str) -> None:
+        publish_summaries(spark, study, folder)
+        counts = list(study.stage_counts().items())
+        write_parquet(spark.createDataFrame(counts, "stage string, row_count bigint").coalesce(1), f"{folder}/{STAGE_COUNTS}")
+
+    return publish(spark, store, STUDY_PART, write)
+
+
+def read_summary(spark: SparkSession, folder: str, output: str, year: int) -> DataFrame:
+    """One summary of a published version."""
+    return spark.read.parquet(f"{folder}/{table_name(output, year)}")
+
+
+def revised_figures(old: DataFrame, new: DataFrame, keys: Sequence[str], figures: Sequence[str] = REVISED) -> DataFrame:
+    """Groups of a summary with a figure that differs between two versions, with both values of every figure.
+
+    A group that only one version has appears with NULLs for the other.
+    """
+    before, after = (
+        df.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in figures)) for side, df in (("old", old), ("new", new))
+    )
+    changed = reduce(Column.__or__, (~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in figures))
+    pairs = [f"{side}_{c}" for c in figures for side in ("old", "new")]
+    return before.join(after, list(keys), "full").where(changed).select(*keys, *pairs)

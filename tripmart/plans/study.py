@@ -51,6 +51,13 @@ class Study:
         """
         return cls(TripTables.load(spark, base_dir), **kwargs)
 
+    def with_trips(self, taxi: DataFrame, ridehail: DataFrame) -> "Study":
+        """The same study over other trips; its dimensions are shared, not built again."""
+        t = self.tables
+        other = Study(TripTables(taxi, ridehail, t.zone_lookup, t.zone_shapes), self.study, self.taxi_feed, self.ridehail_feed)
+        other.__dict__.update(zone_lookup=self.zone_lookup, zone_dimension_for_join=self.zone_dimension_for_join)
+        return other
+
     # Dimensions -----------------------------------------------------------------
 
     @cached_property

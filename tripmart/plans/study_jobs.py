@@ -156,12 +156,13 @@ def trip_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.preview(_study(spark, base_dir).scoped, 20)
 
 
-def publish_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_summaries(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the study from raw feeds and publish scoped trips, census and the nine summaries.
 
-    Output goes to a fresh run folder; summary tables are also saved in the
-    session catalog, stored inside that folder.
+    Output goes to out_root, replacing what an earlier run left there, or to a
+    fresh run folder. Summary tables are also saved in the session catalog,
+    stored inside that folder.
     """
-    out_root = new_run_folder(spark, "publish")
+    out_root = out_root or new_run_folder(spark, "publish")
     target = WarehouseTarget(location=f"{out_root}/warehouse")
     return publish.publish_summaries(spark, _study(spark, base_dir), out_root, target)
