@@ -33,6 +33,10 @@ NAMES = [
     "congestion_surcharge_revenue",
     "market_share_by_borough",
     "region_hour_provider_share",
+    "like_for_like_fare_gap",
+    "surge_taxi_choice",
+    "rider_cost_breakdown",
+    "trips_in_progress",
 ]
 
 

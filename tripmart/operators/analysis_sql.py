@@ -248,3 +248,71 @@ SELECT PURegion, pickup_hour, provider, trip_count,
        trip_count / sum(trip_count) OVER (PARTITION BY PURegion, pickup_hour) AS trip_share
 FROM (SELECT PURegion, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, provider, count(*) AS trip_count
       FROM scoped GROUP BY ALL)"""
+
+LIKE_FOR_LIKE_FARE_GAP_SQL = _SCOPED + """,
+cells AS (
+  SELECT PURegion, count(*) FILTER (provider = 'uber') AS n, count(*) FILTER (provider = 'taxi') AS t,
+         sum(fare_amount) FILTER (provider = 'uber') AS fares, avg(fare_amount) FILTER (provider = 'taxi') AS taxi_fare
+  FROM scoped GROUP BY PURegion, PUZone, DOZone, hour(tpep_pickup_datetime)),
+total AS (SELECT PURegion, sum(n) AS all_trips FROM cells GROUP BY ALL)
+SELECT PURegion, CAST(sum(n) AS BIGINT) AS uber_trips, sum(n) / any_value(all_trips) AS matched_share,
+       sum(fares) / sum(n) AS uber_avg_fare, sum(n * taxi_fare) / sum(n) AS taxi_avg_fare,
+       sum(fares) / sum(n * taxi_fare) AS fare_ratio
+FROM cells JOIN total USING (PURegion) WHERE n > 0 AND t > 0 GROUP BY PURegion"""
+
+SURGE_TAXI_CHOICE_SQL = _SCOPED + """,
+trips AS (SELECT *, date_trunc('hour', tpep_pickup_datetime) AS h FROM scoped),
+slots AS (
+  SELECT PURegion, dayofweek(h) AS dow, hour(h) AS hod, sum(fare_amount) / sum(trip_distance) AS usual
+  FROM trips WHERE provider = 'uber' GROUP BY ALL),
+hours AS (
+  SELECT PURegion, h, count(*) FILTER (provider = 'taxi') AS taxi, count(*) FILTER (provider = 'uber') AS uber,
+         sum(fare_amount) FILTER (provider = 'uber') / sum(trip_distance) FILTER (provider = 'uber') AS price
+  FROM trips GROUP BY ALL)
+SELECT x.PURegion, price >= 1.25 * usual AS surge, count(*) AS hour_count, CAST(sum(taxi) AS BIGINT) AS taxi_trips,
+       CAST(sum(uber) AS BIGINT) AS uber_trips, sum(taxi) / (sum(taxi) + sum(uber)) AS taxi_share
+FROM hours x JOIN slots s ON x.PURegion = s.PURegion AND dayofweek(h) = dow AND hour(h) = hod
+WHERE uber > 0 GROUP BY ALL"""
+
+
+def _cost(columns: str) -> str:
+    return " + ".join(f"CASE WHEN {c} IS NULL OR {_nan(c)} THEN 0 ELSE {c} END" for c in columns.split())
+
+
+RIDER_COST_BREAKDOWN_SQL = _with(LOOKUP_CTE) + f""",
+trips AS (
+  SELECT 'taxi' AS feed, PULocationID, fare_amount AS fare, trip_distance AS miles,
+         {_cost('extra mta_tax improvement_surcharge congestion_surcharge airport_fee')} AS fees,
+         {_cost('tolls_amount')} AS tolls, {_cost('tip_amount')} AS tips
+  FROM taxi_trips
+  UNION ALL
+  SELECT 'ridehail', PULocationID, base_passenger_fare, trip_miles,
+         {_cost('bcf sales_tax congestion_surcharge airport_fee')}, {_cost('tolls')}, {_cost('tips')}
+  FROM ridehail_trips)
+SELECT feed, Borough AS PUBorough, count(*) AS trip_count, avg(fare) AS avg_fare, avg(fees) AS avg_fees,
+       avg(tolls) AS avg_tolls, avg(tips) AS avg_tips, avg(fare + fees + tolls + tips) AS avg_cost,
+       sum(fare + fees + tolls + tips) / sum(miles) AS cost_per_mile
+FROM trips JOIN lookup ON PULocationID = location_id
+WHERE fare > 0 AND NOT {_nan('fare')} AND miles > 0 AND NOT {_nan('miles')} GROUP BY ALL"""
+
+TRIPS_IN_PROGRESS_SQL = """
+WITH trips AS (
+  SELECT 'taxi' AS feed, tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e FROM (SELECT DISTINCT * FROM taxi_trips)
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+  UNION ALL
+  SELECT 'ridehail', pickup_datetime, dropoff_datetime FROM (SELECT DISTINCT * FROM ridehail_trips)
+  WHERE dropoff_datetime > pickup_datetime
+), hours AS (
+  SELECT feed, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-12-31 23:00:00', INTERVAL 1 HOUR)) AS h
+  FROM (SELECT DISTINCT feed FROM trips)
+), busy AS (
+  SELECT h.feed, h, s, e FROM hours h JOIN trips t ON h.feed = t.feed AND s < h + INTERVAL 1 HOUR AND e > h
+), instants AS (SELECT DISTINCT feed, h, greatest(s, h) AS at FROM busy),
+peaks AS (
+  SELECT feed, h, max(n) AS peak FROM (
+    SELECT i.feed, i.h, i.at, count(*) AS n FROM instants i JOIN busy b
+    ON i.feed = b.feed AND i.h = b.h AND b.s <= i.at AND b.e > i.at GROUP BY ALL) GROUP BY ALL
+)
+SELECT feed, h AS hour_start, any_value(peak) AS peak_trips,
+       sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s, h))) / 3600000000 AS mean_trips
+FROM busy JOIN peaks USING (feed, h) GROUP BY ALL"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, approx, graph, market, outliers
+from tripmart.operators import analytics, approx, graph, market, occupancy, outliers, pricing
+from tripmart.operators.quality import deduplicate
 from tripmart.plans.study import Study
 
 
@@ -211,3 +213,31 @@ def zone_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_hour_provider_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each provider's share of pickups per pickup region and hour of the day."""
     return analytics.region_hour_provider_share(_study(spark, base_dir).scoped)
+
+
+# Prices and use of both feeds ----------------------------------------------------------
+
+
+def like_for_like_fare_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What ride-hail trips cost against the same trips by taxi, per pickup region."""
+    return pricing.like_for_like_fare_gap(_study(spark, base_dir).scoped)
+
+
+def surge_taxi_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taxi and ride-hail trips in hours of high ride-hail prices and in all others, per pickup region."""
+    return pricing.surge_taxi_choice(_study(spark, base_dir).scoped)
+
+
+def rider_cost_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean fare, fees, tolls and tips of a trip, per feed and pickup borough."""
+    s = _study(spark, base_dir)
+    return pricing.rider_cost_breakdown({"taxi": s.tables.taxi, "ridehail": s.tables.ridehail}, s.zone_lookup)
+
+
+def trips_in_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most and mean trips under way in each hour of the year, per feed; repeated rows are one trip."""
+    s = _study(spark, base_dir)
+    taxi = occupancy.trip_changes(deduplicate(s.tables.taxi), "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    ridehail = occupancy.trip_changes(deduplicate(s.tables.ridehail), "pickup_datetime", "dropoff_datetime")
+    changes = taxi.withColumn("feed", F.lit("taxi")).unionByName(ridehail.withColumn("feed", F.lit("ridehail")))
+    return occupancy.hourly_occupancy(changes, "feed", s.study.year)
