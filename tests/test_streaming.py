@@ -53,7 +53,7 @@ def test_window_counts_survive_a_restart(spark, odd):
     S.run_available(S.write_snapshot(S.zone_window_counts(S.read_stream(spark, folder, schema, 2)), paths, "w_a"))
     _split_into_files(spark, odd, "ridehail_trips", folder, months[5:])
     S.run_available(S.write_snapshot(S.zone_window_counts(S.read_stream(spark, folder, schema, 2)), paths, "w_b"))
-    check_against_sql(spark.read.parquet(paths.sink), Q.STREAM_ZONE_WINDOW_COUNTS_SQL, odd)
+    check_against_sql(S.read_snapshot(spark, paths), Q.STREAM_ZONE_WINDOW_COUNTS_SQL, odd)
 
 
 def test_scoped_sink_is_exactly_once_across_a_restart(spark, sf0001):

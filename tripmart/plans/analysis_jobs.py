@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, approx, graph, market, occupancy, outliers, pricing
+from tripmart.operators import analytics, approx, graph, market, occupancy, outliers, pricing, returns
 from tripmart.operators.quality import deduplicate
 from tripmart.plans.study import Study
 
@@ -241,3 +241,8 @@ def trips_in_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     ridehail = occupancy.trip_changes(deduplicate(s.tables.ridehail), "pickup_datetime", "dropoff_datetime")
     changes = taxi.withColumn("feed", F.lit("taxi")).unionByName(ridehail.withColumn("feed", F.lit("ridehail")))
     return occupancy.hourly_occupancy(changes, "feed", s.study.year)
+
+
+def empty_return_miles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The least distance that cars drive empty each day to be back where riders board, per provider."""
+    return returns.empty_return_miles(_study(spark, base_dir).scoped)

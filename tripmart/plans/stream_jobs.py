@@ -52,7 +52,7 @@ def stream_zone_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = _paths(spark, "stream_zone_windows")
     agg = S.zone_window_counts(table_stream(spark, base_dir, RIDEHAIL_TRIPS))
     S.run_available(S.write_snapshot(agg, paths, "zone_window_counts"))
-    return spark.read.parquet(paths.sink)
+    return S.read_snapshot(spark, paths)
 
 
 def stream_provider_hourly_fares(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_provider_hourly_fares(spark: SparkSession, base_dir: str) -> DataFram
     paths = _paths(spark, "stream_hourly_fares")
     agg = S.provider_hourly_fares(_study(spark, base_dir).unified)
     S.run_available(S.write_snapshot(agg, paths, "provider_hourly_fares"))
-    return S.finish_provider_hourly_fares(spark.read.parquet(paths.sink))
+    return S.finish_provider_hourly_fares(S.read_snapshot(spark, paths))
 
 
 def stream_dedup_trips(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,17 +3,16 @@
 Sources are Parquet folders (or globs) read as file streams; every query
 keeps its progress in a checkpoint folder on shared storage, so a restarted
 query resumes after the last committed micro-batch. Aggregations without a
-watermark (no row may be dropped as late) run in complete mode and replace
-a snapshot table each batch, which makes a replayed batch harmless; row
+watermark (no row may be dropped as late) run in complete mode and publish
+a new snapshot each batch, to which readers switch as a whole; a replayed batch is harmless. Row
 outputs use the file sink, whose commit log makes appends exactly once.
 The batch operators of the study are reused unchanged on streaming
 DataFrames: the zone lookup and zone dimension are static tables joined to
-the stream.
+the stream. No batch reads more than a set amount, however many files wait.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from tripmart.functions.timecols import hour_start
 from tripmart.functions.numeric import exact, round_half_up
 from tripmart.plans.study import Study
 from tripmart.sources.tables import TripTables
+from tripmart.sources.versions import publish, read_current
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,16 @@ class StreamPaths:
     checkpoint: str
 
 
+# What one batch reads at most, unless a number of files is given.
+BYTES_PER_BATCH = 200 * 10**9
+
+
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over `source` (a folder or glob) with a fixed schema."""
     # Month files written by Spark are folders of part files, so look inside folders.
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return reader.option(*limit).parquet(source)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -53,25 +56,30 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _snapshot_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    return write
+def write_snapshot(agg: DataFrame, paths: StreamPaths, name: str) -> StreamingQuery:
+    """Run a complete-mode aggregation, publishing the full result of each batch as the sink's new snapshot."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.sparkSession, paths.sink, "snapshot", batch.write.parquet)
 
-def write_snapshot(agg: DataFrame, paths: StreamPaths, name: str) -> StreamingQuery:
-    """Run a complete-mode aggregation, replacing the sink table with the full result each batch."""
     return (
         agg.writeStream.outputMode("complete")
         .queryName(name)
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_snapshot_writer(paths.sink))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_snapshot(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The latest whole snapshot of a complete-mode aggregation."""
+    snapshot = read_current(spark, paths.sink)
+    if snapshot is None:
+        raise FileNotFoundError(f"no batch has been published to {paths.sink} yet")
+    return snapshot
+
+
 def write_append(rows: DataFrame, paths: StreamPaths, name: str) -> StreamingQuery:
     """Append rows to a Parquet table through the file sink (exactly once with the checkpoint)."""
     return (
