@@ -18,6 +18,7 @@ from tripmart.config import DEFAULT_STUDY, StudyArea
 from tripmart.functions.geometry import haversine_miles
 from tripmart.functions.numeric import exact, half_up_quotient, round_half_up
 from tripmart.functions.timecols import hour_start, seconds_between, year_month
+from tripmart.sources.files import stored
 
 
 def _count(name: str = "trip_count") -> Column:
@@ -67,7 +68,7 @@ def monthly_provider_share(scoped: DataFrame) -> DataFrame:
 
 def month_over_month_growth(scoped: DataFrame) -> DataFrame:
     """Monthly trips per region and provider with the previous calendar month's count and growth."""
-    counts = _with_month(scoped).groupBy("PURegion", "provider", "year_month").agg(_count())
+    counts = stored(_with_month(scoped).groupBy("PURegion", "provider", "year_month").agg(_count()), "monthly-trips")
     prev_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))), 1), "yyyy-MM")
     prev = counts.select(
         "PURegion", "provider", prev_month.alias("year_month"), F.col("trip_count").alias("prev_trip_count")
@@ -79,7 +80,7 @@ def month_over_month_growth(scoped: DataFrame) -> DataFrame:
 
 def rolling_7day_trips(scoped: DataFrame, study: StudyArea = DEFAULT_STUDY) -> DataFrame:
     """Daily trips per pickup region for every date of the year (0 when none) and a trailing 7-day sum."""
-    daily = scoped.groupBy("PURegion", F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(_count())
+    daily = stored(scoped.groupBy("PURegion", F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(_count()), "daily-trips")
     first = F.to_date(F.lit(f"{study.year:04d}-01-01"))
     last = F.to_date(F.lit(f"{study.year:04d}-12-31"))
     grid = (

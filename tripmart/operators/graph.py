@@ -24,7 +24,7 @@ def _small(df: DataFrame, n: int) -> DataFrame:
 
 
 def weighted_pagerank(
-    edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 2000
+    edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 2000
 ) -> DataFrame:
     """(node, rank) of a weighted directed graph; ranks sum to 1.
 
@@ -33,10 +33,12 @@ def weighted_pagerank(
     spread evenly over all nodes. That fixed point equals the normalised
     solution of x = 1/N + damping * P'x, where the mass of nodes without
     out-edges simply leaks; iterating that form needs no global sum per
-    step, only one at the end. Stops when no value changes by tol or more; the
-    remaining error is then below tol * damping / (1 - damping).
+    step, only one at the end. It starts with the mass that a graph without
+    such nodes ends up with. Values are compared every CHECKPOINT_EVERY steps;
+    the job stops when none has changed by more than tol of itself.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
         ends = ends.union(nodes.select("node"))
@@ -44,34 +46,25 @@ def weighted_pagerank(
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
-    n_links = links.count()
-    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    links = _small(links, links.count())
     # Every node starts each step with its teleport share; inflow along the links is added to it
     # in one aggregation, so a step costs a single shuffle.
-    teleport = nodes.select("node", F.lit(1.0 / n).alias("_c"))
-    for i in range(1, max_iter + 1):
-        inflow = (
-            _small(links, n_links)
-            .join(x.select(F.col("node").alias("src"), "x"), "src")
-            .select(F.col("dst").alias("node"), (F.lit(damping) * F.col("p") * F.col("x")).alias("_c"))
-        )
-        new = teleport.unionByName(inflow).groupBy("node").agg(F.sum("_c").alias("x"))
-        if i % CHECKPOINT_EVERY == 0 or i == max_iter:
-            new = new.checkpoint()
-            change = (
-                new.join(x.select("node", F.col("x").alias("_old")), "node")
-                .agg(F.max(F.abs(F.col("x") - F.col("_old"))))
-                .collect()[0][0]
+    teleport = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("_c"))
+    x = nodes.select("node", F.lit(1.0 / max(n, 1) / (1 - damping)).alias("x"))
+    for _ in range(0, max_iter, CHECKPOINT_EVERY):
+        old = x.select("node", F.col("x").alias("_old"))
+        for _ in range(CHECKPOINT_EVERY):
+            inflow = links.join(x.select(F.col("node").alias("src"), "x"), "src").select(
+                F.col("dst").alias("node"), (F.lit(damping) * F.col("p") * F.col("x")).alias("_c")
             )
-            x = new
-            if change is not None and change < tol:
-                break
-        else:
-            x = new
+            x = teleport.unionByName(inflow).groupBy("node").agg(F.sum("_c").alias("x"))
+        x = x.checkpoint()
+        sums = x.join(old, "node").agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")), F.sum("x")).first()
+        if sums[0] is None or sums[0] < tol:
+            break
     else:
         raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
-    total = x.agg(F.sum("x")).collect()[0][0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return x.select("node", (F.col("x") / F.lit(sums[1])).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
@@ -127,23 +120,17 @@ def hop_distances(edges: DataFrame, source: int, max_hops: int = 10_000) -> Data
 # Edge tables from trips -------------------------------------------------------------
 
 
-def zone_flow_edges(scoped: DataFrame) -> DataFrame:
-    """(src, dst, weight): scoped trips between different pickup and dropoff zones."""
-    return (
-        scoped.where(F.col("PUZone") != F.col("DOZone"))
-        .groupBy(F.col("PUZone").alias("src"), F.col("DOZone").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
-
-
 def zone_flow_pagerank(scoped: DataFrame) -> DataFrame:
-    """(zone, rank): weighted PageRank of zones over scoped trip flows.
+    """(zone, rank): weighted PageRank of zones over scoped trips between different zones.
 
     Every zone that is a pickup or dropoff zone of some trip is a node, even
     when all its trips stay inside it.
     """
-    zones = scoped.select(F.col("PUZone").alias("node")).union(scoped.select(F.col("DOZone").alias("node")))
-    ranks = weighted_pagerank(zone_flow_edges(scoped), zones)
+    ensure_checkpoint_dir(scoped.sparkSession)
+    pairs = scoped.groupBy(F.col("PUZone").alias("src"), F.col("DOZone").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    pairs = pairs.checkpoint()
+    zones = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+    ranks = weighted_pagerank(pairs.where("src <> dst"), zones)
     return ranks.select(F.col("node").alias("zone"), "rank")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.plans.broadcast import DIMENSION_MAX_ROWS
@@ -139,3 +139,23 @@ def exact_percentiles(data: DataFrame, keys: Sequence[str], value: str, probs: S
 def median(data: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """(keys..., n, median): the middle value, or the mean of the two middle values."""
     return exact_percentiles(data, keys, value, [0.5]).withColumnRenamed("p_0", "median")
+
+
+def counted_percentiles(counts: DataFrame, keys: Sequence[str], value: str, n: str, probs: Sequence[float]) -> DataFrame:
+    """Exact percentiles of values that `counts` lists once per group with their number n.
+
+    Columns as in exact_percentiles. One pass: suited to values that repeat
+    a lot, such as whole seconds, since a group's different values are ranked in one task.
+    """
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_upto": F.sum(n).over(upto), "_all": F.sum(n).over(Window.partitionBy(*keys))})
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > place, F.col(value)))
+
+    out = []
+    for i, p in enumerate(probs):
+        place = (F.col("_all") - 1) * F.lit(p)
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        out.append((low + (high - low) * part).alias(f"p_{i}"))
+    return ranked.groupBy(*keys).agg(F.max("_all").alias("n"), *out)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, approx, graph, market, occupancy, outliers, pricing, returns
 from tripmart.operators.quality import deduplicate
+from tripmart.operators.summaries import roll_up
 from tripmart.plans.study import Study
+from tripmart.sources.files import stored
 
 
 def _study(spark: SparkSession, base_dir: str) -> Study:
@@ -88,8 +90,10 @@ def zone_circuity(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_wealth_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per provider, correlation of fare per mile with property value and of trips with density."""
     s = _study(spark, base_dir)
+    # Both summaries roll up the same small table.
+    regions = stored(roll_up(s.trip_measures, ["PURegion", "provider"]), "region-measures")
     return analytics.region_wealth_correlation(
-        s.summary("fare_per_mile_vs_property_value"), s.summary("provider_preference_by_wealth")
+        s.summary("fare_per_mile_vs_property_value", regions), s.summary("provider_preference_by_wealth", regions)
     )
 
 

@@ -16,6 +16,7 @@ from tripmart.sources.files import ensure_checkpoint_dir
 # Zone, region and similar dimensions hold hundreds of rows; a million rows
 # of a few narrow columns is still a few tens of megabytes per executor.
 DIMENSION_MAX_ROWS = 1_000_000
+LOCAL_ROWS = 2_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -24,13 +25,16 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Checkpoint df and mark it for broadcast if its row count is at most max_rows.
+    """df computed once, and marked for broadcast if its row count is at most max_rows.
 
-    The checkpoint is written to the shared checkpoint folder, which cuts the
-    dimension's lineage: later plans read a few stored rows instead of
-    re-planning and recomputing its aggregates. A larger df is returned
-    unmarked, leaving the join to a shuffle.
+    A dimension of up to LOCAL_ROWS rows becomes part of the plans that use it,
+    which takes a single small job. A larger one is checkpointed in the shared folder, so
+    later plans read the stored rows instead of computing them again. One that exceeds
+    max_rows is returned unmarked, leaving the join to a shuffle.
     """
+    rows = df.limit(LOCAL_ROWS + 1).toArrow()
+    if rows.num_rows <= min(LOCAL_ROWS, max_rows):
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     return F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored
