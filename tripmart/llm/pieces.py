@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tripmart.llm.storage import stored
+from tripmart.llm.word_memory import WordMemory
 
 GIANT_CHARS = 50_000
 CHUNK_CHARS = 16_384
 TEXTS_AT_ONCE = 64
-CACHED_WORDS = 800_000
 BLANK = "▁"
 
 # A place between two pieces: its position, and the piece that ends there.
@@ -55,8 +55,8 @@ class PieceModel:
         self.pieces = {self.library.id_to_piece(i) for i in ids if not special(i)}
         self.longest = max(map(len, self.pieces))
         self.lead = len(self.library.encode("\n"))
-        self.follows = lru_cache(maxsize=1_000_000)(self._follows)
-        self.known: dict[str, bytes] = {}
+        self.follows = lru_cache(maxsize=100_000)(self._follows)
+        self.memory = WordMemory(lambda words: (np.array(ids, "<i4").tobytes() for ids in self.library.encode(words, num_threads=1)))
         self.texts = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i) else p.encode() for i, p in enumerate(map(self.library.id_to_piece, ids))]
         self.whole = lru_cache(maxsize=100_000)(lambda piece: len(piece) == 1 or len(self.ids(piece)) == 1)
 
@@ -67,16 +67,11 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as 32-bit numbers. Words are encoded once, since pieces part before each single blank."""
         split = [(t or "").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, self.library.encode(new, num_threads=1)))
-        for text, words in zip(texts, split):
-            if "" in words or BLANK in text:
-                yield np.array(self.library.encode(text or ""), "<i4").tobytes()
-            else:
-                yield b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > CACHED_WORDS:
-            for w in new:
-                del self.known[w]
+        # Runs of blanks join up to pieces of their own, so such texts are encoded whole.
+        simple = ["" not in words and BLANK not in text for text, words in zip(map(str, texts), split)]
+        joined = iter(self.memory.join([words for words, s in zip(split, simple) if s]))
+        for text, s in zip(texts, simple):
+            yield next(joined) if s else np.array(self.library.encode(text or ""), "<i4").tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for."""
@@ -210,10 +205,14 @@ def _giant_pieces(giants: DataFrame, path: str, chunk_chars: int) -> DataFrame:
     return encoded.groupBy("_row").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("pieces"))
 
 
-def encoded(docs: DataFrame, path: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """docs with pieces, the ids of each whole text under the model file `path`."""
-    docs = docs.drop("pieces", "_row")
+def encoded(docs: DataFrame, path: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS, decode: bool = False) -> DataFrame:
+    """docs with pieces, the ids of each whole text under the model file `path`.
+
+    With decode, also adds what decoded() does; one worker process then does both, which halves their memory.
+    """
+    docs = docs.drop("pieces", "_row", *(["decoded"] if decode else []))
     names = docs.columns
+    added = [*names, "pieces", *(["decoded"] if decode else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(path)
@@ -222,13 +221,17 @@ def encoded(docs: DataFrame, path: str, giant_chars: int = GIANT_CHARS, chunk_ch
                 part = batch.slice(i, TEXTS_AT_ONCE)
                 ids = list(model.encode(part["text"].to_pylist()))
                 ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
-                found = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), found], [*names, "pieces"])
+                found = [pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))]
+                if decode:
+                    found.append(pa.array([model.decode(np.frombuffer(x, "<i4").tolist()) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), *found], added)
 
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
-    usual = docs.where(~giant).mapInArrow(encode, StructType(list(docs.schema.fields)).add("pieces", ArrayType(IntegerType())))
+    schema = StructType(list(docs.schema.fields)).add("pieces", ArrayType(IntegerType()))
+    usual = docs.where(~giant).mapInArrow(encode, schema.add("decoded", "string") if decode else schema)
     giants = stored(docs.where(giant).withColumn("_row", F.monotonically_increasing_id()), "giant-texts")
-    return usual.unionAll(giants.join(_giant_pieces(giants, path, chunk_chars), "_row").select(*names, "pieces"))
+    joined = giants.join(_giant_pieces(giants, path, chunk_chars), "_row").select(*names, "pieces")
+    return usual.unionAll(decoded(joined, path) if decode else joined)
 
 
 def decoded(docs: DataFrame, path: str) -> DataFrame:

@@ -73,7 +73,7 @@ def piece_model_path() -> str:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    both = pieces.decoded(pieces.encoded(docs, piece_model_path()), piece_model_path())
+    both = pieces.encoded(docs, piece_model_path(), decode=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return both.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("restored"))
 
