@@ -14,7 +14,6 @@ gives a folder without documents.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,13 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.word_memory import WordMemory
+
 END_ID = 1
 BLOCK_IDS = 1 << 21
-CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 128
 WORD_END = "</w>"
-# A sign between a letter and white space stands alone for the tokenizer too.
-FULL_STOP = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+STOPS = ".,"
 BLOCK_SCHEMA = "part int, block int, id_bytes int, n_ids long, doc_ids array<long>, ends binary, ids binary"
 
 
@@ -112,32 +111,32 @@ class WordEncoder:
         self.is_last[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.dtype = np.dtype("<u2" if len(self.is_last) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.memory = WordMemory(self._words)
+        self.stops = dict(zip(STOPS, self._each(list(STOPS))))
 
     def _each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
-        plain = [w for w in new if w.isalpha()]
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of single words. A full stop or comma after letters stands alone for the tokenizer too."""
+        stems = {w: w[:-1] for w in words if w[-1:] in self.stops and w[:-1].isalpha()}
+        known = {stem: self.memory.known[stem] for stem in stems.values() if stem in self.memory.known}
+        plain = list({stems.get(w, w) for w in words if w in stems or w.isalpha()} - known.keys())
         ids = np.frombuffer(b"".join(self._each([" ".join(plain)])), self.dtype)
         ends = (np.flatnonzero(self.is_last[ids]) + 1) * self.dtype.itemsize
         if len(ends) == len(plain):
             data = ids.tobytes()
-            self.known.update((w, data[i:j]) for w, i, j in zip(plain, [0, *ends.tolist()], ends.tolist()))
-        rest = [w for w in new if w not in self.known]
-        self.known.update(zip(rest, self._each(rest)))
+            known.update((w, data[i:j]) for w, i, j in zip(plain, [0, *ends.tolist()], ends.tolist()))
+            known.update((w, known[stem] + self.stops[w[-1]]) for w, stem in stems.items())
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self._each(rest)))
+        return [known[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text and the end id, as bytes."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [FULL_STOP.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts[i : i + TEXTS_AT_ONCE]]
-            new = [w for w in set().union(*split) if w not in self.known]
-            self._learn(new)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + self.end
-            if len(self.known) > CACHED_WORDS:
-                for w in new:
-                    del self.known[w]
+            for ids in self.memory.join([(t or "").replace("\n", " ").split(" ") for t in texts[i : i + TEXTS_AT_ONCE]]):
+                yield ids + self.end
 
 
 @lru_cache(maxsize=1)
