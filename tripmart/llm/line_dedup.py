@@ -15,7 +15,7 @@ empty table. Added columns replace input columns of the same name.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tripmart.llm.storage import stored
+from tripmart.plans.broadcast import row_count_at_most
 
 MIN_DOCS = 10
 MIN_CHARS = 1
 BATCHES = 4
 FAN_IN = 2
+# Frequent keys (some 100 bytes each) that every task may hold; more are sent to their documents by a shuffle.
+MAX_KEYS = 1_000_000
 
 
 def line_key(line: bytes, min_chars: int = MIN_CHARS) -> int | None:
@@ -105,34 +108,77 @@ def without_frequent_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars:
     runs = LineRuns(min_docs)
     for b in range(batches):
         runs.add(counts.where(F.col("batch") == b).select("key", "docs"))
-    shared = keys.join(runs.frequent(), "key")
+    frequent = runs.frequent()
     if keep_first:
-        first = stored(shared.groupBy("key").agg(F.min("doc_id").alias("_first")), "line-first")
-        shared = keys.join(first, "key").where(~F.col("doc_id").eqNullSafe(F.col("_first")))
-    dropped = shared.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("key").alias("_dropped"))
-    return drop_lines(docs, stored(dropped, "line-dropped"), min_chars)
+        frequent = stored(keys.join(frequent, "key").groupBy("key").agg(F.min("doc_id").alias("first")), "line-first")
+    if row_count_at_most(frequent, MAX_KEYS):
+        return drop_lines(docs, frequent, min_chars)
+    return drop_listed_lines(docs, keys.join(frequent, "key"), min_chars)
 
 
-def drop_lines(docs: DataFrame, dropped: DataFrame, min_chars: int) -> DataFrame:
-    """docs without the lines whose keys `dropped` (_of, _dropped) lists for their doc_id."""
+def drop_lines(docs: DataFrame, frequent: DataFrame, min_chars: int) -> DataFrame:
+    """docs without the lines whose keys are in `frequent` (key), in one pass over the texts.
+
+    Where it has a column `first`, the document with that doc_id keeps the line.
+    Every task holds all keys, so their number must be bounded.
+    """
     docs = docs.drop("n_lines", "n_dropped")
+    rows = frequent.toArrow()
+    first = rows["first"].to_pylist() if "first" in rows.column_names else None
+    known = docs.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), first))
     names = docs.columns
-    joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_of")), "left").drop("_of")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, keepers = known.value
+        keeper = dict.fromkeys(keys.tolist()) if keepers is None else dict(zip(keys.tolist(), keepers))
+        loses = (lambda i, doc_id: keeper.__contains__) if keepers is None else (lambda i, doc_id: lambda k: k in keeper and keeper[k] != doc_id)
         for b in batches:
-            texts, totals, gone = [], [], []
-            for text, keys in zip(b["text"].to_pylist(), b["_dropped"].to_pylist()):
-                lines = (text or "").encode().split(b"\n")
-                out, kept = set(keys or ()), lines
-                if out:
-                    kept = [x for x in lines if line_key(x, min_chars) not in out]
-                texts.append(b"\n".join(kept).decode() if text is not None else None)
-                totals.append(len(lines))
-                gone.append(len(lines) - len(kept))
-            new = {"text": pa.array(texts, b.schema.field("text").type)}
-            columns = [new.get(c, b[c]) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], [*names, "n_lines", "n_dropped"])
-
-    schema = StructType(list(docs.schema.fields)).add("n_lines", "long").add("n_dropped", "long")
-    return joined.mapInArrow(cut, schema)
+            yield _without(b, names, loses, min_chars)
+
+    return docs.mapInArrow(cut, _cut_schema(docs))
+
+
+def drop_listed_lines(docs: DataFrame, shared: DataFrame, min_chars: int) -> DataFrame:
+    """As drop_lines, for any number of keys: each document meets a list of its own lines to drop.
+
+    `shared` has a row (doc_id, key) for each, and may have the column `first`.
+    """
+    docs = docs.drop("n_lines", "n_dropped")
+    if "first" in shared.columns:
+        shared = shared.where(~F.col("doc_id").eqNullSafe(F.col("first")))
+    of, gone = (free_name(docs, name) for name in ("_of", "_dropped"))
+    dropped = stored(shared.groupBy(F.col("doc_id").alias(of)).agg(F.collect_set("key").alias(gone)), "line-dropped")
+    joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col(of)), "left").drop(of)
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            lists = [set(keys or ()) for keys in b[gone].to_pylist()]
+            yield _without(b, names, lambda i, doc_id: lists[i].__contains__, min_chars)
+
+    return joined.mapInArrow(cut, _cut_schema(docs))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """name, lengthened until df has no column of that name."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def _cut_schema(docs: DataFrame) -> StructType:
+    return StructType(list(docs.schema.fields)).add("n_lines", "long").add("n_dropped", "long")
+
+
+def _without(b: pa.RecordBatch, names: list[str], dropper: Callable[[int, object], Callable[[int | None], bool]], min_chars: int) -> pa.RecordBatch:
+    """A batch without dropped lines; dropper(row, doc_id) tells for a line's key whether that document loses it."""
+    texts, totals, gone = [], [], []
+    for i, (text, doc_id) in enumerate(zip(b["text"].to_pylist(), b["doc_id"].to_pylist())):
+        lines, drops = (text or "").encode().split(b"\n"), dropper(i, doc_id)
+        kept = [x for x in lines if not drops(line_key(x, min_chars))]
+        texts.append(b"\n".join(kept).decode() if text is not None else None)
+        totals.append(len(lines))
+        gone.append(len(lines) - len(kept))
+    text_column = pa.array(texts, b.schema.field("text").type)
+    columns = [text_column if c == "text" else b[c] for c in names]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], [*names, "n_lines", "n_dropped"])
