@@ -6,6 +6,7 @@ import collections
 import itertools
 import os
 import re
+import zlib
 
 import pytest
 
@@ -43,11 +44,27 @@ def test_mix_comes_near_its_targets(docs, rows):
         assert abs(sum(r.copies * r.size for r in group) - group[0].target) <= max(r.size for r in group)
 
 
-def test_frequent_lines_are_dropped(docs, rows):
+def test_every_document_of_a_source_has_the_same_chance(spark):
+    # One document holds most of its source's words. The small ones are still taken as often as the targets ask.
+    rows = [(i, "a", 1) for i in range(300)] + [(300, "a", 1000)] + [(1000 + i, "b", 1) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    mix = mixing.with_copies(table, table["words"]).collect()
+    for source, sizes in itertools.groupby(sorted(mix, key=lambda r: r.source), key=lambda r: r.source):
+        sizes = list(sizes)
+        rate = sizes[0].target / sizes[0].source_size
+        small = [r.copies for r in sizes if r.size == 1]
+        assert abs(sum(small) - rate * len(small)) <= 1 and set(small) <= {int(rate), int(rate) + 1}
+    # 3,300 words in all; weights 5 and 2. The first source may take three times its 1,300 words, so no target is cut.
+    assert {r.source: r.target for r in mix} == pytest.approx({"a": 3300 * 5 / 7, "b": 3300 * 2 / 7})
+
+
+@pytest.mark.parametrize("most", [line_dedup.MAX_KEYS, 0])
+def test_frequent_lines_are_dropped(docs, rows, most, monkeypatch):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     seen = collections.Counter(k for r in rows for k in {key(x) for x in (r[1] or "").split("\n")} if k)
     expected = [(r[1] and "\n".join(x for x in r[1].split("\n") if seen[key(x)] < 10), (r[1] or "").count("\n") + 1) for r in rows]
-    got = line_dedup.without_frequent_lines(docs).select("text", "n_lines").collect()
+    monkeypatch.setattr(line_dedup, "MAX_KEYS", most)
+    got = line_dedup.without_frequent_lines(docs.withColumn("_of", docs["doc_id"])).select("text", "n_lines").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
@@ -130,6 +147,8 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     lengths = [len(e.ids) + 1 for e in Tokenizer.from_file(path).encode_batch([r[1] or "" for r in rows], add_special_tokens=False)]
     assert sorted(r.n_tokens for r in got) == sorted(lengths)
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
+    ids = [[*e.ids, 1] for e in Tokenizer.from_file(path).encode_batch([r[1] or "" for r in rows], add_special_tokens=False)]
+    assert sorted(r.ids_crc32 for r in got) == sorted(zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids)
     values = np.sort(np.random.default_rng(1).integers(0, 10**6, 1000))
     packed = token_files.EliasFano.from_bytes(token_files.EliasFano.of(values).to_bytes())
     assert packed.all().tolist() == values.tolist() == [packed.select(i) for i in range(1000)]
@@ -142,3 +161,5 @@ def test_giant_texts_get_the_same_pieces(docs):
     library = SentencePieceProcessor(model_file=path)
     found = pieces.decoded(pieces.encoded(docs, path, giant_chars=100, chunk_chars=40), path).collect()
     assert all(r.pieces == library.encode(r.text or "") and r.decoded == (r.text or "") for r in found)
+    both = pieces.encoded(docs, path, giant_chars=100, chunk_chars=40, decode=True).collect()
+    assert sorted(map(str, both)) == sorted(map(str, found))

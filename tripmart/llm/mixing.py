@@ -4,9 +4,8 @@ Every source gets a target amount of content. Each of its documents then has
 the same expected number of copies, target / size of the source. The expected
 copies are summed along the source's documents, ordered by size, starting from
 one pseudo-random offset; a document is emitted once for every whole number
-that its step crosses. Documents that hold a large share of their source are placed first,
-and the others' expected copies make up for what those took too much or too
-little. So the mix comes near each target, and reruns agree.
+that its step crosses. Since neighbours are of like size, a source misses its target by about
+one large document at most, and reruns agree.
 
 Defined results: documents without text have size 0 and are sampled like any
 other; a null source is a source of its own; repeated rows are separate
@@ -27,8 +26,6 @@ from tripmart.plans.broadcast import row_count_at_most
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-# Documents with more than 1 / LARGE_SHARE of their source's content are placed first.
-LARGE_SHARE = 200
 # Source-and-range rows (some 50 bytes each) that are sent to every task; more are joined by a shuffle.
 MAX_STARTS = 100_000
 
@@ -99,16 +96,9 @@ def with_copies(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
         return (F.floor(rate) + F.floor((place + 1) * step + offset) - F.floor(place * step + offset)).cast("int")
 
     even = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    large = F.col("size") > F.col("source_size") / LARGE_SHARE
-    placed = placed.join(F.broadcast(starts) if row_count_at_most(starts, MAX_STARTS) else starts, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part")))
-    taken = placed.where(large).groupBy(F.col("source").alias("_of")).agg(F.sum("size").alias("_large"), F.sum(copies(even) * F.col("size")).alias("_taken"))
-    taken = stored(taken, "mixing-large")
-    left, rest = F.col("target") - F.coalesce("_taken", F.lit(0)), F.col("source_size") - F.coalesce("_large", F.lit(0))
-    others = F.when(rest > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(max_copies)), left / rest))).otherwise(0.0)
-    joined = placed.join(taken, F.col("source").eqNullSafe(F.col("_of")), "left")
-    return joined.withColumn("copies", F.when(large, copies(even)).otherwise(copies(others))).drop(
-        "_source", "_part", "_shift", "_row", "_of", "_large", "_taken"
-    )
+    near = F.broadcast(starts) if row_count_at_most(starts, MAX_STARTS) else starts
+    joined = placed.join(near, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part")))
+    return joined.withColumn("copies", copies(even)).drop("_source", "_part", "_shift", "_row")
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
