@@ -118,6 +118,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(card)) % 10 == 0
 
 
+def test_one_number_has_one_pseudonym_however_it_is_written(spark):
+    # Personal data below is made up.
+    same = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["(319) 555-5132", "319-555-5132", "+1 319 555 5132", "3195555132"], ["2/28/2023", "02/28/2023"]]
+    single = ["123-45-6789", "+44 20 7946 0958", "2001:db8:0:1:a:b:c:9", "2001:db8::17", "jos\u00e9@example.com", "a" * 90 + "@example.com"]
+    values = [v for group in same for v in group] + single
+    kept = ["at 12:34:56 exactly", "in 1700000000 seconds", "std::max of 000-12-3456", "4111111111111112"]
+    table = spark.createDataFrame([(v, f"see {v} now") for v in values] + [(k, k) for k in kept], "value string, text string")
+    got = {r.value: r.text for r in pseudonyms.pseudonymized(table, "a").collect()}
+    for group in same:
+        new = {re.sub(r"\D", "", got[v])[-10:] if "/" not in v else tuple(map(int, re.findall(r"\d+", got[v]))) for v in group}
+        assert len(new) == 1, new
+    assert all(v not in got[v] for v in values) and all(got[k] == k for k in kept)
+    assert re.fullmatch(r"see \d{3}-\d\d-\d{4} now", got["123-45-6789"]) and re.fullmatch(r"see \+44 \d\d \d{4} \d{4} now", got["+44 20 7946 0958"])
+
+
 def test_long_secrets_get_pseudonyms(spark):
     # The keys below are made up.
     keys = ["0123456789abcdef" * 8, "Ab3" * 3000]

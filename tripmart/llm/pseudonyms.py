@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, with Spark SQL functions only.
 
-E-mail addresses, IPv4 addresses, phone numbers, payment card numbers, dates and
-quoted secrets are found in the text and checked (card check digits, number
+E-mail addresses, IP addresses, phone, social security and payment card numbers,
+dates and quoted secrets are found in the text and checked (card check digits, number
 ranges, real dates). Each is then permuted within its own format by a keyed
 Feistel network over its symbols: every round shifts every other symbol by an
 amount that depends on the key, the round and the symbols in between. Equal
@@ -21,9 +21,17 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # Values of more symbols than this are hashed through a digest.
 DIGESTED = 64
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
-PHONE = r"(?<![\d(+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = "|".join([
+    r"(?<![\d(+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # Ten digits in a row are a phone number if neither area nor exchange starts with 0 or 1.
+    r"(?<![\d.,+-])[2-9]\d{2}[2-9]\d{6}(?![\d.,-]?\d)",
+    r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+])
+SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
+HEX = "[0-9A-Fa-f]{1,4}"
+IPV6 = rf"(?<![\w:])(?:(?:{HEX}:){{7}}{HEX}|{HEX}(?::{HEX}){{0,5}}::{HEX}(?::{HEX}){{0,5}})(?![\w:])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 SECRET = r"""(?<=[=: "'])(?<=(?i:token|password|passwd|secret|key)\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9]{8,}"""
 # Date formats with a pattern for each.
@@ -31,9 +39,10 @@ DATES = {
     "yyyy-MM-dd": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
     "yyyy/MM/dd": r"(?<![\d/])\d{4}/\d\d/\d\d(?![\d/])",
     "MM/dd/yyyy": r"(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])",
+    "M/d/yyyy": r"(?<![\d/])\d{1,2}/\d{1,2}/\d{4}(?![\d/])",
     "dd.MM.yyyy": r"(?<![\d.])\d\d\.\d\d\.\d{4}(?![\d.])",
 }
-PERSONAL = f"(?=[0-9+(])(?:{'|'.join([IPV4, *DATES.values(), PHONE, CARD])})|{SECRET}|{EMAIL}"
+PERSONAL = f"(?=[0-9+(])(?:{'|'.join([IPV4, *DATES.values(), SOCIAL_SECURITY, PHONE, CARD])})|{IPV6}|{SECRET}|{EMAIL}"
 # Every pattern needs one of these characters, so texts without them need no closer look.
 HINT = "[0-9@=:]"
 # The days from 1900 to 2099, as 17 * 4297.
@@ -75,6 +84,12 @@ def _marked(value: Column, lower: str = "l") -> Column:
     return F.translate(value, "äåüð", "lhud")
 
 
+def _with_digits(value: Column, digits: Column) -> Column:
+    """value with its digits replaced in order; everything between them stays."""
+    between = F.split(value, r"\d", -1)
+    return F.array_join(F.zip_with(between, F.split(digits, ""), lambda a, d: F.concat(a, F.coalesce(d, F.lit("")))), "")
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its check is returned as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -82,14 +97,20 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(_by_format(local, _marked(local), key + "email"), F.substring(value, F.length(local) + 1, F.length(value)))
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     ip = F.array_join(feistel(octets, F.transform(octets, lambda _: F.lit(256).cast("long")), key + "ip").cast("array<string>"), ".")
-    country = F.length(value) - F.length(F.regexp_replace(value, r"^\+?\d{1,3}[ .-]?(?=\(?\d{3}\D+\d{3}\D)", ""))
-    phone_form = F.concat(F.repeat(F.lit("."), country), F.substring(_marked(value), country + 1, F.length(value)))
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
+    # Numbers are permuted without their separators, so one number written in several ways keeps one pseudonym.
+    digits = F.regexp_replace(value, r"\D", "")
+    kept = F.greatest(F.length(digits) - 10, F.lit(0))
+    own = F.substring(digits, kept + 1, F.length(digits))
+    phone = _with_digits(value, F.concat(F.substring(digits, F.lit(1), kept), _by_format(own, _marked(own), key + "phone")))
+    social = _with_digits(value, _by_format(digits, _marked(digits), key + "social"))
+    low = F.lower(value)
+    ipv6 = _by_format(low, _marked(low, "h"), key + "ipv6")
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     moved = _by_format(body, F.concat(F.lit("."), F.substring(_marked(body), F.lit(2), F.length(body))), key + "card")
     # The check digit follows from the others; an array of one lets `moved` be computed once.
     valid = lambda number: F.call_function("luhn_check", F.regexp_replace(number, r"\D", ""))
     ending = lambda m: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(m, d.cast("string"))), valid)
-    card = F.get(F.flatten(F.transform(F.array(moved), ending)), F.lit(0))
+    card = _with_digits(value, F.get(F.flatten(F.transform(F.array(moved), ending)), F.lit(0)))
     result = F.when(value.contains("@"), email)
     for name, pattern in DATES.items():
         day = F.datediff(F.try_to_timestamp(value, F.lit(name)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
@@ -98,7 +119,7 @@ def pseudonym(value: Column, key: str) -> Column:
         date = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int")), name)
         result = result.when(whole(pattern), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), date).otherwise(value))
     result = result.when(whole(IPV4), F.when(F.forall(octets, lambda x: x < 256), ip).otherwise(value))
-    result = result.when(whole(PHONE), _by_format(value, phone_form, key + "phone"))
+    result = result.when(whole(SOCIAL_SECURITY), social).when(whole(IPV6), ipv6).when(whole(PHONE), phone)
     result = result.when(whole(CARD) & valid(value), card)
     result = result.when(whole(r"\d[\d -]*\d"), value)
     secret = F.when(value.rlike("^[0-9a-f]+$"), _by_format(value, _marked(value, "h"), key + "secret")).otherwise(_by_format(value, _marked(value), key + "secret"))
