@@ -37,6 +37,8 @@ from tripmart.llm.word_memory import WordMemory
 GIANT_CHARS = 50_000
 CHUNK_CHARS = 16_384
 TEXTS_AT_ONCE = 64
+# Worker processes outlive a stage, so what they remember also burdens the stages after it.
+KNOWN_WORDS = 100_000
 BLANK = "▁"
 
 # A place between two pieces: its position, and the piece that ends there.
@@ -56,7 +58,7 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         self.lead = len(self.library.encode("\n"))
         self.follows = lru_cache(maxsize=100_000)(self._follows)
-        self.memory = WordMemory(lambda words: (np.array(ids, "<i4").tobytes() for ids in self.library.encode(words, num_threads=1)))
+        self.memory = WordMemory(lambda words: (np.array(ids, "<i4").tobytes() for ids in self.library.encode(words, num_threads=1)), KNOWN_WORDS)
         self.texts = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i) else p.encode() for i, p in enumerate(map(self.library.id_to_piece, ids))]
         self.whole = lru_cache(maxsize=100_000)(lambda piece: len(piece) == 1 or len(self.ids(piece)) == 1)
 
@@ -225,6 +227,7 @@ def encoded(docs: DataFrame, path: str, giant_chars: int = GIANT_CHARS, chunk_ch
                 if decode:
                     found.append(pa.array([model.decode(np.frombuffer(x, "<i4").tolist()) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in names), *found], added)
+        pa.default_memory_pool().release_unused()
 
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
     schema = StructType(list(docs.schema.fields)).add("pieces", ArrayType(IntegerType()))
