@@ -36,9 +36,11 @@ from tripmart.llm.shingles import block_words, blocks, mixed, shingle_hashes, te
 from tripmart.llm.storage import stored
 from tripmart.plans.broadcast import row_count_at_most
 
-# Shingles are counted in 2 ** COUNTER_BITS counters to tell common ones from rare ones.
-COUNTER_BITS = 20
-SLICE = 1 << 10
+# Shingles are counted in one place for every PLACE_BYTES bytes of text, to tell common ones from rare ones. Half a byte
+# of each place is sent to every task, so from a gigabyte of text on their number stays at 2 ** MOST_BITS.
+PLACE_BYTES, SLICE_BITS, MOST_BITS = 32, 16, 25
+# Text whose shingles are counted at a time.
+COUNTED_BYTES = 1 << 23
 LEADER_ORDERS = 3
 # How many shingles above the least possible number similar sets must share in their matrix part: 1 in EXTRA.
 EXTRA = 20
@@ -50,42 +52,59 @@ QUERIES_PER_BIN = 2000
 MAX_IDS = 1_000_000
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """For each counter, whether it has far more shingles than the average counter.
+class Frequencies:
+    """How frequent shingles are, roughly, in 16 levels; each level from the second on stands for twice the copies.
 
-    Any fixed answer gives right results; a good one keeps common passages out of the matrix.
+    Shingles are counted in places given by their leading bits, so some share a place with others. Any fixed levels
+    give right results; good ones keep passages that many documents share out of the matrix.
     """
 
+    def __init__(self, bits: int, packed: np.ndarray) -> None:
+        self.shift, self.packed = np.uint64(64 - bits), packed
+
+    def levels(self, shingles: np.ndarray) -> np.ndarray:
+        place = (shingles >> self.shift).astype(np.int64)
+        return self.packed[place >> 1] >> ((place & 1) << 2).astype(np.uint8) & 15
+
+
+def shingle_frequencies(docs: DataFrame, size: int) -> Frequencies:
+    """Count the shingles of all documents, in a number of places that grows with the length of all texts."""
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((length // PLACE_BYTES).bit_length(), SLICE_BITS), MOST_BITS)
+    slices = 1 << (bits - SLICE_BITS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
-            for first, last in blocks(offsets):
-                words, _ = block_words(data, offsets[first : last + 1])
-                total += np.bincount((shingle_hashes(words, size) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-        yield from slices(enumerate(total.reshape(-1, SLICE)))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = defaultdict(lambda: np.zeros(SLICE, np.int64))
+            for first, last in blocks(offsets, COUNTED_BYTES):
+                parts = [shingle_hashes(block_words(data, offsets[first + i : first + j + 1])[0], size) for i, j in blocks(offsets[first : last + 1])]
+                places = np.sort((np.concatenate(parts) >> np.uint64(64 - bits)).astype(np.uint32))
+                ends = np.searchsorted(places, np.arange(slices + 1, dtype=np.int64) << SLICE_BITS)
+                some = np.flatnonzero(np.diff(ends))
+                inside = places.astype(np.uint16)
+                yield rows(some, (inside[ends[i] : ends[i + 1]] for i in some))
+
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = defaultdict(lambda: np.zeros(1 << SLICE_BITS, np.int64))
         for batch in batches:
-            for i, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                total[i] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield from slices(total.items())
-
-    def slices(rows) -> Iterator[pa.RecordBatch]:
-        numbers, counts = [], []
-        for i, x in rows:
-            numbers.append(i)
-            counts.append(x.tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(counts, pa.binary())], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    total = np.zeros((1 << COUNTER_BITS) // SLICE * SLICE, np.int64).reshape(-1, SLICE)
-    for i, counts in rows:
-        total[i] = np.frombuffer(counts, np.int64)
-    mean = total.mean()
-    return total.ravel() > mean + 6 * np.sqrt(mean) + 6
+            for i, places in zip(batch["slice"].to_pylist(), batch["places"]):
+                total[i] += np.bincount(np.frombuffer(places.as_buffer(), np.uint16), minlength=1 << SLICE_BITS)
+        yield rows(total, map(packed_levels, total.values()))
+
+    def packed_levels(counts: np.ndarray) -> np.ndarray:
+        # What most places hold comes from rare shingles that share them.
+        usual = np.median(counts)
+        levels = np.log2(np.maximum(counts - usual - 2 * np.sqrt(usual), 1)).astype(np.uint8).clip(0, 15)
+        return levels[::2] | levels[1::2] << 4
+
+    def rows(numbers, arrays) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.int32()), pa.array([x.tobytes() for x in arrays], pa.binary())], ["slice", "places"])
+
+    schema = "slice int, places binary"
+    packed = np.zeros((slices, 1 << (SLICE_BITS - 1)), np.uint8)
+    for i, levels in docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(level, schema).collect():
+        packed[i] = np.frombuffer(levels, np.uint8)
+    return Frequencies(bits, packed.ravel())
 
 
 def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -95,10 +114,9 @@ def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n (distinct shingles), node (hash of the set), leaders' keys and its matrix part."""
-    common = np.packbits(common_shingles(docs, size))
+    frequencies = shingle_frequencies(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common = np.unpackbits(common).astype(bool)
         turns = mixed(np.arange(1, 2 * LEADER_ORDERS + 1, dtype=np.uint64))[:, None]
         for batch in batches:
             ns, nodes, rare, keys, parts = [], [], [], [], []
@@ -106,12 +124,12 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 s = np.unique(shingle_hashes(words, size))
                 ns.append(n := len(s))
                 nodes.append(int(mixed(s.sum(keepdims=True) * np.uint64(31) + np.uint64(n)).view(np.int64)[0]) if n else 0)
-                late = is_common[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                levels = frequencies.levels(s)
                 least = mixed(s ^ turns).min(axis=1).reshape(-1, 2) if n else np.zeros((0, 2), np.uint64)
                 keys.append(mixed(least[:, 0] * np.uint64(3) + least[:, 1]).view(np.int64))
-                rare.append(n - np.count_nonzero(late))
+                rare.append(n - np.count_nonzero(levels))
                 length = n - least_overlap(n, percent) + 1 + n // EXTRA
-                parts.append(np.concatenate([s[~late], s[late]])[:length].view(np.int64))
+                parts.append(s[np.argsort(levels, kind="stable")[:length]].view(np.int64))
             sizes = np.cumsum([0, *map(len, parts)])
             part = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64)))
             yield pa.RecordBatch.from_arrays(
