@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tripmart.llm.storage import stored
+from tripmart.llm.storage import free_name, stored
 from tripmart.plans.broadcast import row_count_at_most
 
 MIN_DOCS = 10
@@ -159,13 +159,6 @@ def drop_listed_lines(docs: DataFrame, shared: DataFrame, min_chars: int) -> Dat
     return joined.mapInArrow(cut, _cut_schema(docs))
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """name, lengthened until df has no column of that name."""
-    while name in df.columns:
-        name += "_"
-    return name
-
-
 def _cut_schema(docs: DataFrame) -> StructType:
     return StructType(list(docs.schema.fields)).add("n_lines", "long").add("n_dropped", "long")
 

@@ -67,9 +67,9 @@ def with_copies(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
     the rows of earlier ranges, which one small table holds.
     """
     order = [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    others = F.struct(*(c for c in docs.columns if c not in ("source", "size", "source_size", "target", "copies")))
     placed = stored(
-        docs.drop("source_size", "target", "copies", "_row")
-        .withColumn("size", size)
+        docs.select("source", size.alias("size"), "doc_id", others.alias("_others"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id()),
@@ -98,11 +98,11 @@ def with_copies(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
     even = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     near = F.broadcast(starts) if row_count_at_most(starts, MAX_STARTS) else starts
     joined = placed.join(near, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part")))
-    return joined.withColumn("copies", copies(even)).drop("_source", "_part", "_shift", "_row")
+    return joined.select("_others.*", "source", "size", "source_size", "target", copies(even).alias("copies"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of docs."""
-    taken = with_copies(docs, word_count(F.col("text")), weights, max_copies).where("copies > 0")
-    repeated = taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"), F.struct("*").alias("document"))
+    taken = with_copies(whole, F.col("words"), weights, max_copies).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

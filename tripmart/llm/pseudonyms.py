@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.storage import free_name
+
 ROUNDS = 8
 # Values of more symbols than this are hashed through a digest.
 DIGESTED = 64
@@ -130,10 +132,12 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """docs with personal data in text replaced, and n_replaced, the number of values changed."""
     names = [c for c in docs.columns if c != "n_replaced"]
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    docs = docs.select(*names, found.alias("_found"))
-    docs = docs.select(*names, "_found", F.transform("_found", lambda v: pseudonym(v, key)).alias("_new"))
+    # Steps have names that the table's own columns leave free.
+    old, new = free_name(docs, "_found"), free_name(docs, "_new")
+    docs = docs.select(*names, found.alias(old))
+    docs = docs.select(*names, old, F.transform(old, lambda v: pseudonym(v, key)).alias(new))
     between = F.split("text", PERSONAL, -1)
-    joined = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
-    text = F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))
+    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x))
+    text = F.when(F.size(old) > 0, joined).otherwise(F.col("text"))
     return docs.select(*(text.alias(c) if c == "text" else F.col(c) for c in names), F.greatest(changed, F.lit(0)).alias("n_replaced"))

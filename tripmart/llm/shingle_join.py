@@ -40,7 +40,7 @@ from tripmart.plans.broadcast import row_count_at_most
 # of each place is sent to every task, so from a gigabyte of text on their number stays at 2 ** MOST_BITS.
 PLACE_BYTES, SLICE_BITS, MOST_BITS = 32, 16, 25
 # Text whose shingles are counted at a time.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 LEADER_ORDERS = 3
 # How many shingles above the least possible number similar sets must share in their matrix part: 1 in EXTRA.
 EXTRA = 20

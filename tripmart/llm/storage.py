@@ -1,4 +1,4 @@
-"""Storing intermediate tables in the cluster's shared folder."""
+"""Storing intermediate tables in the cluster's shared folder, and naming their columns."""
 
 from __future__ import annotations
 
@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """name, lengthened until df has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
