@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.config import LambertConformalConic, StudyArea
 from tripmart.functions.geometry import lambert_to_geographic, polygon_centroid
-from tripmart.operators import census, feeds, scope, summaries, zones
+from tripmart.operators import analytics, census, feeds, scope, summaries, zones
 
 SCOPED_SCHEMA = (
     "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
@@ -112,6 +112,18 @@ def test_census_rounds_half_to_even_and_skips_incomplete_rows(spark):
     assert got["D"] == (None, None)
 
 
+def test_correlation_is_null_where_all_regions_are_alike(spark):
+    census_columns = "aprox_property_value int, population_density int"
+    fares = [("A", "taxi", 5.0, 10, 1), ("B", "taxi", 5.0, 20, 2), ("A", "app", 4.0, 10, 1), ("B", "app", 5.0, 20, 2), ("A", "one", 4.0, 10, 1)]
+    trips = [(r, p, n, 10, 1) for (r, p, *_), n in zip(fares, (7, 3, 6, 6, 1))]
+    got = analytics.region_wealth_correlation(
+        spark.createDataFrame(fares, "PURegion string, provider string, fare_per_mile double, " + census_columns),
+        spark.createDataFrame(trips, "PURegion string, provider string, trip_count long, " + census_columns),
+    )
+    found = {r.provider: (r.n_regions, r.corr_fare_value, r.corr_trips_density) for r in got.collect()}
+    assert found == {"taxi": (2, None, pytest.approx(-1)), "app": (2, pytest.approx(1), None), "one": (1, None, None)}
+
+
 def test_centroid_of_a_square_with_a_hole_and_any_winding(spark):
     outer = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]
     hole = [[1.0, 1.0], [2.0, 1.0], [2.0, 2.0], [1.0, 2.0], [1.0, 1.0]]

@@ -212,8 +212,10 @@ def zone_circuity(scoped: DataFrame) -> DataFrame:
 
 
 def _pearson(x: str, y: str) -> Column:
+    """Pearson correlation; NULL for fewer than two rows or if x or y is the same in all of them."""
     ok = (F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0)
-    return F.when(ok, F.corr(x, y))
+    # Spark works out F.corr before any condition on it, and stops at a variance of 0.
+    return F.when(ok, F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def region_wealth_correlation(fare_vs_value: DataFrame, preference: DataFrame) -> DataFrame:
