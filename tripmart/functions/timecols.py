column_profile: group trip times by minute, so that tasks don't spill

Symptom: column_profile spilled in both the map and the reduce tasks, about 2 MB for each MB of Parquet read, because nearly every trip time had a group of its own.
Evidence: With 16.8 million trips (sf0.1 60 times over, every copy shifted by a further 7919 seconds), 6 cores and a 3 GB heap, the event log shows 721 MB spilled to disk, 574 MB shuffled and 804 CPU seconds.
Fix: Times are grouped by minute, and each group marks the seconds it has seen as bits of one number; times with fractions of a second are still told apart. Groups carry a column's position instead of its name, and floating-point numbers are no longer turned into text.
Effect: at 1 GB of input CPU 924 -> 522 s, shuffle 1.02 -> 0.44 GB, spill 0.29 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 5156 -> 2250 s, shuffle 4.96 -> 1.86 GB, spill 3.38 -> 0.00 GB, read 5.99 -> 5.99 GB, longest task 93 -> 36 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 940 -> 555 s, shuffle 0.98 -> 0.46 GB, spill 0.35 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -41,3 +41,9 @@ def hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to its hour, built from its fields so no time zone is involved."""
     t = _c(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def without_seconds(ts: Column | str) -> Column:
+    """The timestamp with its seconds set to 0; a fraction of a second stays."""
+    t = _c(ts)
+    return t - F.make_dt_interval(secs=F.second(t))
