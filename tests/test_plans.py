@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from tripmart.plans.publish import publish_summaries
 from tripmart.plans.study import Study
 
 
@@ -37,3 +38,16 @@ def test_summary_shuffles_trips_once(spark, sf001):
     # One exchange for the aggregate; the census join is a broadcast of the small result side.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in plan
+
+
+def test_summaries_read_as_many_partitions_as_their_base_needs(spark, sf001, tmp_path):
+    read = []
+
+    class Watched(Study):
+        def summary(self, name, measures=None):
+            read.append(measures.rdd.getNumPartitions())
+            return super().summary(name, measures)
+
+    publish_summaries(spark, Watched.load(spark, sf001), str(tmp_path))
+    # The shuffle has eight partitions; a few thousand rows fit into one.
+    assert read == [1] * 9

@@ -2,8 +2,8 @@
 
 The scoped trips are written once and read back, which cuts the lineage of
 the long feed-cleaning plan at a stored table. They are then aggregated a
-single time to the base grain; that small table is cached and every summary
-is rolled up from it, so the fact table is scanned once rather than once
+single time to the base grain; that small table is stored and cached, and every
+summary is rolled up from it, so the fact table is scanned once rather than once
 per summary. Each summary is written as Parquet and, optionally, to a
 warehouse table; rewriting replaces the previous copy. The nine small
 writes are submitted concurrently.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.summaries import SUMMARY_OUTPUT_NAMES, base_aggregate
 from tripmart.plans.counted import CountedStudy
 from tripmart.plans.study import Study
-from tripmart.sources.files import write_csv, write_parquet, write_warehouse
+from tripmart.sources.files import stored, write_csv, write_parquet, write_warehouse
 from tripmart.sources.versions import publish
 
 
@@ -61,7 +61,9 @@ def publish_summaries(
     write_csv(study.region_census, f"{out_root}/manhattan_region_census_{year}", single_file=True)
 
     scoped = spark.read.parquet(scoped_path)
-    base = base_aggregate(scoped).cache()
+    # A cached aggregate keeps every partition of its shuffle, most of them nearly empty, for all
+    # nine summaries to go through. Storing it first leaves as many as its size calls for.
+    base = stored(base_aggregate(scoped), "summary_base").cache()
     study.region_census_for_join  # checked once here, before the concurrent writes share it
 
     def load(table: str, written: DataFrame) -> None:
